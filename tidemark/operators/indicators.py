@@ -22,26 +22,28 @@ from pyspark.sql import types as T
 from tidemark.config import MA_SPANS, MACD_PARAMS, IndicatorSpec
 from tidemark.functions.columns import full_window, last_n, series_window
 
-CLOSE = F.col("close_price")
+
+def _close():
+    return F.col("close_price")
 
 
 def sma(bars: DataFrame, spans: Iterable[int] = MA_SPANS) -> DataFrame:
     """``sma_n``: mean close of the last n bars; null unless all n closes exist."""
     w = series_window()
-    return bars.withColumns({f"sma_{n}": full_window(CLOSE, F.avg, w, n) for n in spans})
+    return bars.withColumns({f"sma_{n}": full_window(_close(), F.avg, w, n) for n in spans})
 
 
 def momentum(bars: DataFrame, lags: Iterable[int]) -> DataFrame:
     """``momentum_p``: close minus the close p bars earlier (a price difference)."""
     w = series_window()
-    return bars.withColumns({f"momentum_{p}": CLOSE - F.lag(CLOSE, p).over(w) for p in lags})
+    return bars.withColumns({f"momentum_{p}": _close() - F.lag(_close(), p).over(w) for p in lags})
 
 
 def volatility(bars: DataFrame, windows: Iterable[int]) -> DataFrame:
     """``volatility_p``: sample standard deviation of the last p closes (prices, not returns)."""
     w = series_window()
     return bars.withColumns(
-        {f"volatility_{p}": full_window(CLOSE, F.stddev_samp, w, p) for p in windows}
+        {f"volatility_{p}": full_window(_close(), F.stddev_samp, w, p) for p in windows}
     )
 
 
@@ -52,7 +54,7 @@ def rsi(bars: DataFrame, windows: Iterable[int]) -> DataFrame:
     loss. No losses gives 100; a window with neither gives null.
     """
     w = series_window()
-    change = CLOSE - F.lag(CLOSE, 1).over(w)
+    change = _close() - F.lag(_close(), 1).over(w)
     staged = bars.withColumns(
         {
             "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),

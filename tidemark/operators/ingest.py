@@ -127,7 +127,7 @@ def stored_keys(stock: DataFrame) -> DataFrame:
 
 def new_bars(winners: DataFrame, stock: DataFrame) -> DataFrame:
     """First arrivals whose key is not in the bar table yet (repeats there count once)."""
-    return winners.join(stored_keys(stock), ["symbol", "date"], "left_anti")
+    return winners.join(stored_keys(stock), ["symbol", "date"], "left_anti").select(*winners.columns)
 
 
 def ingest_counts(parsed: DataFrame, stock: DataFrame) -> DataFrame:

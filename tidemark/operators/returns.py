@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.config import LABEL_DAYS
 from tidemark.functions.columns import ratio_minus_one, series_window
 
-CLOSE = F.col("close_price")
+
+def _close():
+    return F.col("close_price")
 
 # Benchmark series are one row per trading day; this many rows is far more
 # than any calendar holds, so a larger one is joined with a shuffle instead.
@@ -38,7 +40,7 @@ def forward_return(bars: DataFrame, days: Iterable[int] = tuple(LABEL_DAYS.value
     """``forward_return_h``: close h bars later over this close, minus 1."""
     w = series_window()
     return bars.withColumns(
-        {f"forward_return_{h}": ratio_minus_one(F.lead(CLOSE, h).over(w), CLOSE) for h in days}
+        {f"forward_return_{h}": ratio_minus_one(F.lead(_close(), h).over(w), _close()) for h in days}
     )
 
 
