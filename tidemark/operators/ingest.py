@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import STRICT_DATE_PATTERN, strict_date
+from tidemark.functions.columns import strict_date
 
 BAR_KEYS = ("symbol", "date", "open_price", "close_price", "high_price", "low_price", "volume")
 PRICE_KEYS = ("open_price", "close_price", "high_price", "low_price")
@@ -53,51 +53,65 @@ def _is_whole_or_null(t: Column, as_double: Column) -> Column:
     return t.isin("VOID", *_INTEGER_TYPES) | whole_decimal | whole_double
 
 
+def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator.
+
+    A filter on columns derived from these (such as ``accepted``) cannot be
+    pushed below a generator, so the JSON is parsed once per message instead
+    of once per reference inside the pushed-down filter.
+    """
+    one = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(one))
+
+
 def parse_bar_messages(feed: DataFrame) -> DataFrame:
     """Every message with ``accepted``, ``reason`` and its typed bar fields.
 
     Typed fields are null on rejected messages. ``reason`` is null on
     accepted ones and otherwise names the first failed check. The symbol is
-    kept exactly as sent.
+    kept exactly as sent. The text is parsed once; each key is extracted
+    once and typed from that extraction.
     """
-    v = F.try_parse_json(F.col("value"))
-    staged = feed.withColumn("_v", v)
-    v = F.col("_v")
-    types = {k: _type_of(_field(v, k)) for k in BAR_KEYS}
+    parsed = _computed_once(feed, {"_v": F.try_parse_json(F.col("value"))})
+    fields = {"_t": _type_of(F.col("_v"))}
+    fields.update({f"_f_{k}": _field(F.col("_v"), k) for k in BAR_KEYS})
+    parsed = _computed_once(parsed, fields)
+    kinds = {f"_t_{k}": _type_of(F.col(f"_f_{k}")) for k in BAR_KEYS}
+    kinds["_date_text"] = F.try_variant_get(F.col("_f_date"), "$", "string")
+    kinds["_vol_double"] = F.try_variant_get(F.col("_f_volume"), "$", "double")
+    parsed = _computed_once(parsed, kinds)
+    parsed = parsed.withColumn("_day", strict_date(F.col("_date_text")))
+    types = {k: F.col(f"_t_{k}") for k in BAR_KEYS}
     checks: list[tuple[Column, str]] = [
         (F.col("value").isNull(), "tombstone"),
-        (v.isNull(), "not valid JSON"),
-        (~_type_of(v).startswith("OBJECT<"), "not a JSON object"),
+        (F.col("_v").isNull(), "not valid JSON"),
+        (~F.col("_t").startswith("OBJECT<"), "not a JSON object"),
     ]
     for k in BAR_KEYS:
-        checks.append((_field(v, k).isNull(), f"missing key {k}"))
+        checks.append((F.col(f"_f_{k}").isNull(), f"missing key {k}"))
     checks.append((types["symbol"] != "STRING", "symbol is not a string"))
-    date_text = F.try_variant_get(v, "$.date", "string")
-    checks.append(
-        ((types["date"] != "STRING") | ~date_text.rlike(STRICT_DATE_PATTERN) | strict_date(date_text).isNull(), "bad date")
-    )
+    checks.append(((types["date"] != "STRING") | F.col("_day").isNull(), "bad date"))
     for k in PRICE_KEYS:
         checks.append((~_is_number_or_null(types[k]), f"{k} is not a number"))
-    vol_double = F.try_variant_get(v, "$.volume", "double")
-    checks.append((~_is_whole_or_null(types["volume"], vol_double), "volume is not a whole number"))
+    checks.append((~_is_whole_or_null(types["volume"], F.col("_vol_double")), "volume is not a whole number"))
 
     reason: Column = F.lit(None).cast("string")
     for cond, text in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(True)), F.lit(text)).otherwise(reason)
-    staged = staged.withColumn("reason", reason)
+    parsed = parsed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
 
     def typed(expr: Column) -> Column:
         return F.when(ok, expr)
 
-    return staged.select(
+    return parsed.select(
         *[c for c in feed.columns],
         ok.alias("accepted"),
         "reason",
-        typed(F.try_variant_get(v, "$.symbol", "string")).alias("symbol"),
-        typed(strict_date(date_text)).alias("date"),
-        *[typed(F.try_variant_get(v, f"$.{k}", "double")).alias(k) for k in PRICE_KEYS],
-        typed(F.try_variant_get(v, "$.volume", "bigint")).alias("volume"),
+        typed(F.try_variant_get(F.col("_f_symbol"), "$", "string")).alias("symbol"),
+        typed(F.col("_day")).alias("date"),
+        *[typed(F.try_variant_get(F.col(f"_f_{k}"), "$", "double")).alias(k) for k in PRICE_KEYS],
+        typed(F.try_variant_get(F.col("_f_volume"), "$", "bigint")).alias("volume"),
     )
 
 

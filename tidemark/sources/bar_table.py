@@ -4,7 +4,9 @@
 enforced: a key can repeat under several ids. ``stored_bars`` collapses each
 key to the row with the smallest id. It aggregates on ``(symbol, day)``, so
 repeated copies of a key are combined map-side before the shuffle, however
-many of them there are.
+many of them there are. Each column is picked with its own ``min_by`` on the
+unique id (all from the same row), which keeps the aggregation buffers fixed
+width and the aggregate hash-based.
 """
 
 from __future__ import annotations
@@ -66,11 +68,9 @@ def stored_bars(
         stock = stock.where(F.col("symbol").isin(list(symbols)))
     if universe_only:
         stock = stock.where(F.col("symbol") != benchmark)
-    keep = F.struct(*[F.col(c) for c in cols]) if cols else F.lit(None)
-    grouped = stock.groupBy("symbol", F.to_date("date").alias("date")).agg(
-        F.min_by(keep, F.col("id")).alias("_row")
-    )
-    return grouped.select("symbol", "date", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    picks = [F.min_by(F.col(c), F.col("id")).alias(c) for c in cols] or [F.min("id").alias("_id")]
+    grouped = stock.groupBy("symbol", F.to_date("date").alias("date")).agg(*picks)
+    return grouped.select("symbol", "date", *cols)
 
 
 def scan_bars(stock: DataFrame, symbols: Iterable[str] | None = None) -> DataFrame:
