@@ -15,22 +15,59 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.config import MA_SPANS, MACD_PARAMS, IndicatorSpec
-from tidemark.functions.columns import full_window, last_n, series_window
+from tidemark.functions.columns import series_window
 
 
 def _close():
     return F.col("close_price")
 
 
-def sma(bars: DataFrame, spans: Iterable[int] = MA_SPANS) -> DataFrame:
-    """``sma_n``: mean close of the last n bars; null unless all n closes exist."""
+def _running_frame():
+    return series_window().rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _window_from_running(total: str, count: str, n: int) -> Column:
+    """Sum over the last ``n`` bars from running totals; null unless all ``n`` values exist.
+
+    ``total`` and ``count`` are running sums of the values and of the
+    non-null values. A running frame costs O(1) per row, where a sliding
+    frame re-aggregates all ``n`` rows for every row.
+    """
     w = series_window()
-    return bars.withColumns({f"sma_{n}": full_window(_close(), F.avg, w, n) for n in spans})
+    in_window = F.col(count) - F.lag(F.col(count), n, 0).over(w)
+    full = (F.col("_i") >= n) & (in_window == n)
+    return F.when(full, F.col(total) - F.lag(F.col(total), n, 0).over(w))
+
+
+def _with_running(bars: DataFrame, value: str, prefix: str) -> DataFrame:
+    frame = _running_frame()
+    return bars.withColumns(
+        {
+            f"{prefix}_sum": F.coalesce(F.sum(F.col(value)).over(frame), F.lit(0)),
+            f"{prefix}_cnt": F.count(F.col(value)).over(frame),
+        }
+    )
+
+
+def _with_index(bars: DataFrame) -> DataFrame:
+    return bars if "_i" in bars.columns else bars.withColumn("_i", F.row_number().over(series_window()))
+
+
+def sma(bars: DataFrame, spans: Iterable[int] = MA_SPANS) -> DataFrame:
+    """``sma_n``: mean close of the last n bars; null unless all n closes exist.
+
+    Computed as the difference of running sums divided by n (one running
+    frame and two lags per span).
+    """
+    spans = tuple(spans)
+    staged = _with_running(_with_index(bars), "close_price", "_c")
+    out = staged.withColumns({f"sma_{n}": _window_from_running("_c_sum", "_c_cnt", n) / n for n in spans})
+    return out.drop("_c_sum", "_c_cnt")
 
 
 def momentum(bars: DataFrame, lags: Iterable[int]) -> DataFrame:
@@ -40,42 +77,53 @@ def momentum(bars: DataFrame, lags: Iterable[int]) -> DataFrame:
 
 
 def volatility(bars: DataFrame, windows: Iterable[int]) -> DataFrame:
-    """``volatility_p``: sample standard deviation of the last p closes (prices, not returns)."""
+    """``volatility_p``: sample standard deviation of the last p closes (prices, not returns).
+
+    The deviation uses a sliding frame (running sums of squares would lose
+    precision); whether the frame is full comes from running counts.
+    """
     w = series_window()
-    return bars.withColumns(
-        {f"volatility_{p}": full_window(_close(), F.stddev_samp, w, p) for p in windows}
-    )
+    staged = _with_running(_with_index(bars), "close_price", "_s")
+    cols = {}
+    for p in windows:
+        full = _window_from_running("_s_cnt", "_s_cnt", p).isNotNull()
+        cols[f"volatility_{p}"] = F.when(full, F.stddev_samp(_close()).over(w.rowsBetween(1 - p, 0)))
+    return staged.withColumns(cols).drop("_s_sum", "_s_cnt")
 
 
 def rsi(bars: DataFrame, windows: Iterable[int]) -> DataFrame:
     """``rsi_p`` from plain p-bar means of gains and losses, without smoothing.
 
     An unknown change (first bar, or a null close) counts as no gain and no
-    loss. No losses gives 100; a window with neither gives null.
+    loss. No losses gives 100; a window with neither gives null. The p-bar
+    sums come from running sums; a window without losses sums to exactly 0.
     """
     w = series_window()
     change = _close() - F.lag(_close(), 1).over(w)
-    staged = bars.withColumns(
+    staged = _with_index(bars).withColumns(
         {
             "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
             "_loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
         }
     )
+    staged = _with_running(_with_running(staged, "_gain", "_g"), "_loss", "_l")
     cols = {}
     for p in windows:
-        frame = last_n(w, p)
-        g = F.avg("_gain").over(frame)
-        loss = F.avg("_loss").over(frame)
-        value = F.when(loss > 0, 100 - 100 / (1 + g / loss)).when(g > 0, F.lit(100.0))
-        cols[f"rsi_{p}"] = F.when(F.count(F.lit(1)).over(frame) == p, value)
-    return staged.withColumns(cols).drop("_gain", "_loss")
+        g = _window_from_running("_g_sum", "_g_cnt", p) / p
+        loss = _window_from_running("_l_sum", "_l_cnt", p) / p
+        cols[f"rsi_{p}"] = F.when(loss > 0, 100 - 100 / (1 + g / loss)).when(g > 0, F.lit(100.0))
+    return staged.withColumns(cols).drop("_gain", "_loss", "_g_sum", "_g_cnt", "_l_sum", "_l_cnt")
 
 
 def volume_confirm(bars: DataFrame, n: int = 5) -> DataFrame:
-    """True when volume is above the mean of the last ``n`` volumes (current included)."""
-    vol = F.col("volume")
-    above = vol > full_window(vol, F.avg, series_window(), n)
-    return bars.withColumn("volume_confirm", F.coalesce(above, F.lit(False)))
+    """True when volume is above the mean of the last ``n`` volumes (current included).
+
+    The n-bar volume sum is exact: running sums of whole numbers.
+    """
+    staged = _with_running(_with_index(bars), "volume", "_v")
+    mean = _window_from_running("_v_sum", "_v_cnt", n) / n
+    out = staged.withColumn("volume_confirm", F.coalesce(F.col("volume") > mean, F.lit(False)))
+    return out.drop("_v_sum", "_v_cnt")
 
 
 def uptrend_from(sma_fast: str = "sma_10", sma_slow: str = "sma_20"):
