@@ -164,3 +164,8 @@ def test_published_bars_parse_back_to_the_same_rows(spark):
     assert parsed.where("NOT accepted").count() == 0
     back = sorted(tuple(r) for r in parsed.select(*bars.columns).collect())
     assert back == sorted(tuple(r) for r in bars.collect())
+
+
+def test_rejects_are_counted_by_reason(spark):
+    counts = {r["reason"]: r["n_messages"] for r in ing.rejects_by_reason(ing.parse_bar_messages(_feed(spark))).collect()}
+    assert counts == {"missing key volume": 1, "bad date": 1, "missing key symbol": 1, "not valid JSON": 1}

@@ -115,6 +115,14 @@ def parse_bar_messages(feed: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_reason(parsed: DataFrame) -> DataFrame:
+    """Rejected messages counted per reason, with the first and last msg_id of each."""
+    rejected = parsed.where(~F.col("accepted"))
+    return rejected.groupBy("reason").agg(
+        F.count("*").alias("n_messages"), F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id")
+    )
+
+
 def arrival_order() -> Column:
     """Arrival order of feed messages: broker time, then partition, then offset."""
     return F.struct("received_at", "topic_partition", "msg_offset")

@@ -71,6 +71,10 @@ def rows_per_symbol(spark: SparkSession, tables: str) -> DataFrame:
     return ops.rows_per_symbol(_stock(spark, tables))
 
 
+def repeated_keys(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.repeated_keys(_stock(spark, tables))
+
+
 def date_bounds(spark: SparkSession, tables: str) -> DataFrame:
     return ops.date_bounds(_stock(spark, tables))
 
@@ -441,6 +445,10 @@ def parse_bar_messages(spark: SparkSession, tables: str) -> DataFrame:
     return parsed.select("msg_id", "accepted", *ing.TYPED_COLUMNS)
 
 
+def feed_rejects_by_reason(spark: SparkSession, tables: str) -> DataFrame:
+    return ing.rejects_by_reason(ing.parse_bar_messages(_feed(spark, tables)))
+
+
 def dedup_first_wins(spark: SparkSession, tables: str) -> DataFrame:
     return ing.dedup_first_wins(ing.parse_bar_messages(_feed(spark, tables)))
 
