@@ -9,7 +9,7 @@ value.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,19 @@ def series_window(*keys: str, order: str = "date") -> WindowSpec:
     return Window.partitionBy(*(keys or ("symbol",))).orderBy(order)
 
 
+def cluster_series(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by series into the session's shuffle partition count.
+
+    A window stage that derives many columns from a few (the indicator panel
+    makes about 45 from 4) does far more work than its shuffle bytes suggest,
+    so the adaptive planner would merge its input into too few tasks. A fixed
+    count keeps it spread; the windows and grouped passes that follow reuse
+    this partitioning, so it replaces their shuffle rather than adding one.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *(keys or ("symbol",)))
+
+
 def last_n(window: WindowSpec, n: int) -> WindowSpec:
     """The current bar and the ``n - 1`` bars before it."""
     return window.rowsBetween(1 - n, 0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.config import MA_SPANS, MACD_PARAMS, IndicatorSpec
-from tidemark.functions.columns import series_window
+from tidemark.functions.columns import cluster_series, series_window
 
 
 def _close():
@@ -181,14 +181,20 @@ def ema_macd(
     return bars.groupBy("symbol").applyInPandas(_ema_kernel(spans, macd), T.StructType(fields))
 
 
-def compute_indicators(bars: DataFrame, spec: IndicatorSpec | None = None) -> DataFrame:
+def compute_indicators(
+    bars: DataFrame, spec: IndicatorSpec | None = None, carry: Iterable[str] = ()
+) -> DataFrame:
     """The 40-column indicator panel for bars with ``close_price`` and ``volume``.
 
     Window columns first, then one grouped pass for the EMA family, then the
-    row-wise rule columns; one shuffle by symbol in total.
+    row-wise rule columns; one shuffle by symbol in total. ``carry`` names
+    further columns of ``bars`` kept after the panel columns; per-symbol
+    window columns computed on ``bars`` before this call (forward returns,
+    for example) share the same shuffle and sort.
     """
     spec = spec or IndicatorSpec()
-    staged = bars.select("symbol", "date", "close_price", "volume")
+    carry = [c for c in carry if c not in ("symbol", "date", "close_price", "volume")]
+    staged = cluster_series(bars.select("symbol", "date", "close_price", "volume", *carry))
     staged = sma(staged, spec.sma_spans)
     staged = momentum(staged, spec.momentum_lags)
     staged = volatility(staged, spec.volatility_windows)
@@ -196,7 +202,7 @@ def compute_indicators(bars: DataFrame, spec: IndicatorSpec | None = None) -> Da
     staged = volume_confirm(staged)
     staged = ema_macd(staged, spec.ema_spans, spec.macd)
     staged = rule_columns(staged)
-    return staged.select(*indicator_panel_columns(spec))
+    return staged.select(*indicator_panel_columns(spec), *carry)
 
 
 def indicator_panel_columns(spec: IndicatorSpec | None = None) -> list[str]:

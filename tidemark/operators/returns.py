@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import LABEL_DAYS
-from tidemark.functions.columns import ratio_minus_one, series_window
+from tidemark.functions.columns import cluster_series, ratio_minus_one, series_window
 
 
 def _close():
@@ -67,7 +67,7 @@ def forward_returns_long(bars: DataFrame, max_days: int, value: str = "close_pri
         raise ValueError("max_days must be at least 1")
     w = series_window().rowsBetween(1, max_days)
     nxt = F.collect_list(F.struct(F.col(value).alias("c"))).over(w)
-    staged = bars.withColumn("_next", nxt)
+    staged = cluster_series(bars).withColumn("_next", nxt)
     exploded = staged.select(
         "*", F.posexplode("_next").alias("_i", "_later")
     ).drop("_next")

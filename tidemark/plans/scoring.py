@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import BENCHMARK_SYMBOL, HORIZON_NAMES, LABEL_DAYS, STORED_FLAG_THRESHOLD, TRAIN_END, TRAIN_START
+from tidemark.functions.columns import cluster_series
 from tidemark.operators import backtest as bt
 from tidemark.operators import model as ml
 from tidemark.operators.buckets import buy_flag
@@ -24,13 +25,18 @@ from tidemark.sources.exports import export_benchmark_csv, export_signals_csv
 
 
 def labelled_panel(stock: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
-    """Indicators, benchmark close, forward and benchmark returns and labels per universe bar."""
+    """Indicators, benchmark close, forward and benchmark returns and labels per universe bar.
+
+    The benchmark close is joined first (a broadcast of one series) so that
+    the return windows and the indicator windows run on one shuffle and sort
+    by symbol; after the grouped EMA pass nothing needs the series order again.
+    """
     universe = universe_bars(stock, ("close_price", "volume"), benchmark=benchmark)
-    panel = compute_indicators(universe)
-    panel = attach_benchmark(panel, benchmark_bars(stock, ("close_price",), benchmark=benchmark))
+    staged = attach_benchmark(universe, benchmark_bars(stock, ("close_price",), benchmark=benchmark))
     days = tuple(LABEL_DAYS.values())
-    panel = benchmark_forward_return(forward_return(panel, days), days)
-    return ml.add_labels(panel)
+    staged = benchmark_forward_return(forward_return(cluster_series(staged), days), days)
+    returns = ["spy_close", *[f"forward_return_{h}" for h in days], *[f"spy_return_{h}" for h in days]]
+    return ml.add_labels(compute_indicators(staged, carry=returns))
 
 
 def merge_scores(stock: DataFrame, scores: DataFrame, threshold: float = STORED_FLAG_THRESHOLD) -> DataFrame:
@@ -95,12 +101,7 @@ def score_horizons(
     panel = spark.read.parquet(panel_path)
     evaluation = bt.evaluate_signals(panel)
     evaluation.write.mode("overwrite").parquet(f"{run_path}/evaluation")
-    fits = []
-    for h in HORIZON_NAMES:
-        fitted = ml.train_model(panel, h, train_start, train_end)
-        if fitted.model is not None:
-            fitted.model.write().overwrite().save(f"{run_path}/models/{h}")
-        fits.append(fitted)
+    fits = ml.train_horizons(panel, HORIZON_NAMES, train_start, train_end, save_to=f"{run_path}/models")
     scored = panel
     for fitted in fits:
         scored = ml.score_column(scored, fitted)

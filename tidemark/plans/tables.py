@@ -235,13 +235,7 @@ def feature_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _fits(spark: SparkSession, panel: DataFrame, run: str) -> list[ml.FittedHorizon]:
-    fits = []
-    for h in HORIZON_NAMES:
-        fitted = ml.train_model(panel, h)
-        if fitted.model is not None:
-            fitted.model.write().overwrite().save(f"{run}/models/{h}")
-        fits.append(fitted)
-    return fits
+    return ml.train_horizons(panel, HORIZON_NAMES, save_to=f"{run}/models")
 
 
 def train_model(spark: SparkSession, tables: str) -> DataFrame:
