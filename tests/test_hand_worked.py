@@ -173,6 +173,24 @@ def test_exact_quantiles_match_sorting_with_many_buckets(spark):
     assert got == pytest.approx([q(p) for p in (0.0, 0.2, 0.5, 0.8, 1.0)])
 
 
+def test_grouped_exact_quantiles_mix_large_and_small_groups(spark):
+    import numpy as np
+
+    from tidemark.functions.quantiles import exact_quantiles_by_group
+
+    rows = [("big", float((i * 7919) % 1013) / 3.0) for i in range(2500)]
+    rows += [("mid", float((i * 31) % 97)) for i in range(400)]
+    rows += [("small", v) for v in (5.0, 1.0, 1.0, None, 3.0)]
+    rows += [("nan", float("nan"))]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    qs = [0.0, 0.2, 0.5, 0.8, 1.0]
+    got = exact_quantiles_by_group(df, "g", "v", qs, values_per_bucket=150)
+    assert set(got) == {"big", "mid", "small"}
+    for g in got:
+        vals = np.array([v for k, v in rows if k == g and v is not None and v == v])
+        assert got[g] == pytest.approx(list(np.quantile(vals, qs))), g
+
+
 def test_feature_rows_need_every_feature(spark):
     from tidemark.config import FEATURES
 
