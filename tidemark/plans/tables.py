@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import BENCHMARK_SYMBOL, FEATURES, HORIZON_NAMES, LABEL_DAYS, MA_SPANS, MACD_PARAMS
 from tidemark.config import MOMENTUM_LAGS, REPORT_MAX_DAYS, RSI_WINDOWS, VOLATILITY_WINDOWS
+from tidemark.functions.columns import cluster_series
 from tidemark.operators import backtest as bt
 from tidemark.operators import bars as ops
 from tidemark.operators import buckets as bk
@@ -216,7 +217,7 @@ def unpivot_returns(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluate_signals(spark: SparkSession, tables: str) -> DataFrame:
     days = tuple(LABEL_DAYS.values())
-    panel = _rule(_with_benchmark(spark, tables, ("close_price", "volume")))
+    panel = _rule(cluster_series(_with_benchmark(spark, tables, ("close_price", "volume"))))
     panel = rt.benchmark_forward_return(rt.forward_return(panel, days), days)
     return bt.evaluate_signals(panel)
 
