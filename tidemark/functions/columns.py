@@ -35,6 +35,24 @@ def cluster_series(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *(keys or ("symbol",)))
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the shuffle partition count if it has fewer partitions.
+
+    Row-wise work that is heavy per row (decoding JSON messages) runs one
+    task per input partition, so input landed as a few large row groups
+    would be decoded by a few cores. Input that already has enough
+    partitions, as any large input does, is returned unchanged and pays no
+    shuffle. Streaming input is returned unchanged; each micro-batch can be
+    spread on its own.
+    """
+    if df.isStreaming:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 def last_n(window: WindowSpec, n: int) -> WindowSpec:
     """The current bar and the ``n - 1`` bars before it."""
     return window.rowsBetween(1 - n, 0)

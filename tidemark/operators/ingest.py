@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import strict_date
+from tidemark.functions.columns import spread_partitions, strict_date
 
 BAR_KEYS = ("symbol", "date", "open_price", "close_price", "high_price", "low_price", "volume")
 PRICE_KEYS = ("open_price", "close_price", "high_price", "low_price")
@@ -70,9 +70,10 @@ def parse_bar_messages(feed: DataFrame) -> DataFrame:
     Typed fields are null on rejected messages. ``reason`` is null on
     accepted ones and otherwise names the first failed check. The symbol is
     kept exactly as sent. The text is parsed once; each key is extracted
-    once and typed from that extraction.
+    once and typed from that extraction. Input with fewer partitions than
+    the shuffle partition count is spread first, since decoding dominates.
     """
-    parsed = _computed_once(feed, {"_v": F.try_parse_json(F.col("value"))})
+    parsed = _computed_once(spread_partitions(feed), {"_v": F.try_parse_json(F.col("value"))})
     fields = {"_t": _type_of(F.col("_v"))}
     fields.update({f"_f_{k}": _field(F.col("_v"), k) for k in BAR_KEYS})
     parsed = _computed_once(parsed, fields)
