@@ -290,6 +290,10 @@ def threshold_signals(spark: SparkSession, tables: str) -> DataFrame:
     return bk.threshold_signals(_stock(spark, tables))
 
 
+def score_drift(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.score_drift(_stock(spark, tables)).select("horizon", "month", "n_scored", "avg_prob", "buy_share")
+
+
 # Serving ------------------------------------------------------------------
 
 
