@@ -132,6 +132,21 @@ def test_stream_in_several_batches_then_replay(spark):
     assert rejects.count() == 4 and rejects.where("reason IS NULL").count() == 0
 
 
+def test_stream_counts_summed_over_batches_match_one_pass(spark):
+    run = run_folder(spark, "test-stream-counts")
+    _landed_feed(spark, f"{run}/feed", 4)
+    base = _base(spark, run)
+    table = stream.BarTableLocation(base, f"{run}/appended")
+    src = stream.read_bar_stream(spark, f"{run}/feed", max_files_per_trigger=1)
+    stream.ingest_bar_stream(spark, src, table, "counted", f"{run}/counted", f"{run}/ck")
+    summed = stream.run_counts(spark, f"{run}/counted").first().asDict()
+    one_pass = ing.ingest_counts(ing.parse_bar_messages(_feed(spark)), _stock(spark)).first().asDict()
+    assert spark.read.parquet(f"{run}/counted/counts").count() == 4
+    assert summed == one_pass == {
+        "consumed": 8, "accepted": 4, "rejected": 4, "skipped_stored": 1, "skipped_repeat": 1, "inserted": 2
+    }
+
+
 def test_stream_stopped_after_a_write_resumes_without_duplicates(spark):
     run = run_folder(spark, "test-resume")
     _landed_feed(spark, f"{run}/feed", 4)

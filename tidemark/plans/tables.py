@@ -497,6 +497,16 @@ def ingest_bar_stream(spark: SparkSession, tables: str) -> DataFrame:
     return stream.appended_bars(spark, table, run)
 
 
+def stream_ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The stream's own counts of one ingest run, summed over its micro-batches."""
+    table = _new_table(spark, tables)
+    run_path = run_folder(spark, "stream_ingest_counts")
+    run = run_path.rsplit("/", 1)[-1]
+    src = stream.read_bar_stream(spark, tables, options={"pathGlobFilter": "bar_feed.parquet"})
+    stream.ingest_bar_stream(spark, src, table, run, run_path, f"{run_path}/checkpoint")
+    return stream.run_counts(spark, run_path)
+
+
 def ingest_replay_idempotent(spark: SparkSession, tables: str) -> DataFrame:
     table = _new_table(spark, tables)
     _ingest_run(spark, tables, table, "ingest_first")
