@@ -145,6 +145,9 @@ def test_stream_counts_summed_over_batches_match_one_pass(spark):
     assert summed == one_pass == {
         "consumed": 8, "accepted": 4, "rejected": 4, "skipped_stored": 1, "skipped_repeat": 1, "inserted": 2
     }
+    # A new id is the largest id before its batch plus its msg_id: 1 + 3, then 4 + 8.
+    appended = sorted((r["symbol"], r["id"]) for r in table.appended(spark).collect())
+    assert appended == [("AAA", 4), ("BBB", 12)]
 
 
 def test_stream_stopped_after_a_write_resumes_without_duplicates(spark):
