@@ -204,3 +204,19 @@ def test_feature_rows_need_every_feature(spark):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in (row_ok, row_gap)], schema)
     out = ml.feature_matrix(df, ["short"]).collect()
     assert len(out) == 1 and out[0]["label"] == 1 and len(out[0]["features"]) == len(feats)
+
+
+def test_recent_report_matches_a_full_sort_for_every_k(spark):
+    from tidemark.sources import bar_table, exports
+
+    days = [dt.datetime(2024, 1, d) for d in (2, 3, 3, 3, 5, 5, 8)] + [None, None]
+    symbols = ["BBB", "AAA", "CCC", "AAA", "AAA", "BBB", "AAA", "AAA", "BBB"]
+    rows = [
+        (i + 1, s, 1.0, float(i), 1.0, 1.0, 10 * i, d, None, None, None, None, None, None, False)
+        for i, (s, d) in enumerate(zip(symbols, days))
+    ]
+    stock = spark.createDataFrame(rows, bar_table.STOCK_DATA_SCHEMA)
+    undated_last = sorted(rows, key=lambda r: (r[7] is None, -(r[7].toordinal() if r[7] else 0), r[1], r[0]))
+    for k in range(1, len(rows) + 2):
+        got = [(r["position"], r["id"]) for r in exports.recent_report(stock, k).orderBy("position").collect()]
+        assert got == [(i + 1, r[0]) for i, r in enumerate(undated_last[:k])], k
