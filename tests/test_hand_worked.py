@@ -161,7 +161,7 @@ def test_exact_quantiles_match_sorting_with_many_buckets(spark):
 
     values = [((i * 7919) % 1013) / 7.0 for i in range(3000)] + [None, float("nan")]
     df = _probs(spark, values)
-    got = exact_quantiles(df, "p", [0.0, 0.2, 0.5, 0.8, 1.0], values_per_bucket=97)
+    got = exact_quantiles(df, "p", [0.0, 0.2, 0.5, 0.8, 1.0])
     clean = sorted(v for v in values if v is not None and v == v)
     m = len(clean)
 
@@ -184,7 +184,7 @@ def test_grouped_exact_quantiles_mix_large_and_small_groups(spark):
     rows += [("nan", float("nan"))]
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
     qs = [0.0, 0.2, 0.5, 0.8, 1.0]
-    got = exact_quantiles_by_group(df, "g", "v", qs, values_per_bucket=150)
+    got = exact_quantiles_by_group(df, "g", "v", qs)
     assert set(got) == {"big", "mid", "small"}
     for g in got:
         vals = np.array([v for k, v in rows if k == g and v is not None and v == v])

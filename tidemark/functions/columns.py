@@ -35,24 +35,6 @@ def cluster_series(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *(keys or ("symbol",)))
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the shuffle partition count if it has fewer partitions.
-
-    Row-wise work that is heavy per row (decoding JSON messages) runs one
-    task per input partition, so input landed as a few large row groups
-    would be decoded by a few cores. Input that already has enough
-    partitions, as any large input does, is returned unchanged and pays no
-    shuffle. Streaming input is returned unchanged; each micro-batch can be
-    spread on its own.
-    """
-    if df.isStreaming:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
-
-
 def last_n(window: WindowSpec, n: int) -> WindowSpec:
     """The current bar and the ``n - 1`` bars before it."""
     return window.rowsBetween(1 - n, 0)
@@ -88,6 +70,23 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(STRICT_DATE_PATTERN), F.to_date(parsed))
 
 
+def json_value(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON value, else null.
+
+    The parser itself stops after the first value. Inside an array that ends
+    in a zero of our own, anything after the value breaks the array's shape.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def number_or_null(text: Column, kind: str) -> Column:
+    """Decimal text, optionally with an exponent, as ``kind``; any other text gives null."""
+    text = F.trim(text)
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast(kind))
+
+
 def money_text(value: Column) -> Column:
     """``$1,234.57`` rounded half-even from the exact binary value; null is ``NA``."""
 

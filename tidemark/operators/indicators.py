@@ -20,13 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.config import MA_SPANS, MACD_PARAMS, IndicatorSpec
-from tidemark.functions.columns import cluster_series, series_window
+from tidemark.functions.columns import series_window
 
 
 def _close():
     return F.col("close_price")
 
 
+def _exact(price: Column) -> Column:
+    """A price as an exact decimal; null beyond 18 whole digits.
+
+    Sums of doubles lose digits for good after one very large value, and flat
+    prices give unequal means. Sums of decimals stay exact.
+    """
+    return price.try_cast("decimal(34,16)")
+
+
 def _running_frame():
     return series_window().rowsBetween(Window.unboundedPreceding, 0)
 
@@ -41,15 +50,17 @@ def _window_from_running(total: str, count: str, n: int) -> Column:
     w = series_window()
     in_window = F.col(count) - F.lag(F.col(count), n, 0).over(w)
     full = (F.col("_i") >= n) & (in_window == n)
-    return F.when(full, F.col(total) - F.lag(F.col(total), n, 0).over(w))
+    before = F.coalesce(F.lag(F.col(total), n).over(w), F.lit(0))
+    return F.when(full, (F.col(total) - before).cast("double"))
 
 
-def _with_running(bars: DataFrame, value: str, prefix: str) -> DataFrame:
+def _with_running(bars: DataFrame, value: str | Column, prefix: str) -> DataFrame:
+    value = F.col(value) if isinstance(value, str) else value
     frame = _running_frame()
     return bars.withColumns(
         {
-            f"{prefix}_sum": F.coalesce(F.sum(F.col(value)).over(frame), F.lit(0)),
-            f"{prefix}_cnt": F.count(F.col(value)).over(frame),
+            f"{prefix}_sum": F.coalesce(F.sum(value).over(frame), F.lit(0)),
+            f"{prefix}_cnt": F.count(value).over(frame),
         }
     )
 
@@ -61,11 +72,11 @@ def _with_index(bars: DataFrame) -> DataFrame:
 def sma(bars: DataFrame, spans: Iterable[int] = MA_SPANS) -> DataFrame:
     """``sma_n``: mean close of the last n bars; null unless all n closes exist.
 
-    Computed as the difference of running sums divided by n (one running
-    frame and two lags per span).
+    Computed as the difference of exact running sums divided by n (one
+    running frame and two lags per span).
     """
     spans = tuple(spans)
-    staged = _with_running(_with_index(bars), "close_price", "_c")
+    staged = _with_running(_with_index(bars), _exact(_close()), "_c")
     out = staged.withColumns({f"sma_{n}": _window_from_running("_c_sum", "_c_cnt", n) / n for n in spans})
     return out.drop("_c_sum", "_c_cnt")
 
@@ -96,14 +107,15 @@ def rsi(bars: DataFrame, windows: Iterable[int]) -> DataFrame:
 
     An unknown change (first bar, or a null close) counts as no gain and no
     loss. No losses gives 100; a window with neither gives null. The p-bar
-    sums come from running sums; a window without losses sums to exactly 0.
+    sums come from exact running sums; a window without losses sums to exactly 0.
     """
     w = series_window()
-    change = _close() - F.lag(_close(), 1).over(w)
+    close = _exact(_close())
+    change = close - F.lag(close, 1).over(w)
     staged = _with_index(bars).withColumns(
         {
-            "_gain": F.when(change > 0, change).otherwise(F.lit(0.0)),
-            "_loss": F.when(change < 0, -change).otherwise(F.lit(0.0)),
+            "_gain": _exact(F.when(change > 0, change).otherwise(F.lit(0))),
+            "_loss": _exact(F.when(change < 0, -change).otherwise(F.lit(0))),
         }
     )
     staged = _with_running(_with_running(staged, "_gain", "_g"), "_loss", "_l")
@@ -194,7 +206,7 @@ def compute_indicators(
     """
     spec = spec or IndicatorSpec()
     carry = [c for c in carry if c not in ("symbol", "date", "close_price", "volume")]
-    staged = cluster_series(bars.select("symbol", "date", "close_price", "volume", *carry))
+    staged = bars.select("symbol", "date", "close_price", "volume", *carry)
     staged = sma(staged, spec.sma_spans)
     staged = momentum(staged, spec.momentum_lags)
     staged = volatility(staged, spec.volatility_windows)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import spread_partitions, strict_date
+from tidemark.functions.columns import json_value, strict_date
 
 BAR_KEYS = ("symbol", "date", "open_price", "close_price", "high_price", "low_price", "volume")
 PRICE_KEYS = ("open_price", "close_price", "high_price", "low_price")
@@ -70,15 +70,15 @@ def parse_bar_messages(feed: DataFrame) -> DataFrame:
     Typed fields are null on rejected messages. ``reason`` is null on
     accepted ones and otherwise names the first failed check. The symbol is
     kept exactly as sent. The text is parsed once; each key is extracted
-    once and typed from that extraction. Input with fewer partitions than
-    the shuffle partition count is spread first, since decoding dominates.
+    once and typed from that extraction.
     """
-    parsed = _computed_once(spread_partitions(feed), {"_v": F.try_parse_json(F.col("value"))})
+    parsed = _computed_once(feed, {"_v": json_value(F.col("value"))})
     fields = {"_t": _type_of(F.col("_v"))}
     fields.update({f"_f_{k}": _field(F.col("_v"), k) for k in BAR_KEYS})
     parsed = _computed_once(parsed, fields)
     kinds = {f"_t_{k}": _type_of(F.col(f"_f_{k}")) for k in BAR_KEYS}
     kinds["_date_text"] = F.try_variant_get(F.col("_f_date"), "$", "string")
+    kinds["_volume"] = F.try_variant_get(F.col("_f_volume"), "$", "bigint")
     kinds["_vol_double"] = F.try_variant_get(F.col("_f_volume"), "$", "double")
     parsed = _computed_once(parsed, kinds)
     parsed = parsed.withColumn("_day", strict_date(F.col("_date_text")))
@@ -95,6 +95,7 @@ def parse_bar_messages(feed: DataFrame) -> DataFrame:
     for k in PRICE_KEYS:
         checks.append((~_is_number_or_null(types[k]), f"{k} is not a number"))
     checks.append((~_is_whole_or_null(types["volume"], F.col("_vol_double")), "volume is not a whole number"))
+    checks.append(((types["volume"] != "VOID") & F.col("_volume").isNull(), "volume is out of range"))
 
     reason: Column = F.lit(None).cast("string")
     for cond, text in reversed(checks):
@@ -112,7 +113,7 @@ def parse_bar_messages(feed: DataFrame) -> DataFrame:
         typed(F.try_variant_get(F.col("_f_symbol"), "$", "string")).alias("symbol"),
         typed(F.col("_day")).alias("date"),
         *[typed(F.try_variant_get(F.col(f"_f_{k}"), "$", "double")).alias(k) for k in PRICE_KEYS],
-        typed(F.try_variant_get(F.col("_f_volume"), "$", "bigint")).alias("volume"),
+        typed(F.col("_volume")).alias("volume"),
     )
 
 
@@ -157,26 +158,26 @@ def ingest_counts(parsed: DataFrame, stock: DataFrame) -> DataFrame:
     """Counts of one ingest run over the feed against the table before it.
 
     consumed = accepted + rejected; accepted = inserted + skipped_stored +
-    skipped_repeat. Accepted messages are first counted per key, so only one
-    row per key meets the stored keys.
+    skipped_repeat. Messages are first counted per key (rejected ones have
+    none), so they are decoded once and one row per key meets the stored keys.
     """
-    totals = parsed.agg(
-        F.count("*").alias("consumed"),
-        F.count_if(F.col("accepted")).alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("rejected"),
-    )
-    per_key = parsed.where(F.col("accepted")).groupBy("symbol", "date").agg(F.count("*").alias("_n"))
+    per_key = parsed.groupBy("accepted", "symbol", "date").agg(F.count("*").alias("_n"))
     flagged = per_key.join(
         stored_keys(stock).distinct().withColumn("_stored", F.lit(True)), ["symbol", "date"], "left"
     )
+    taken = F.col("accepted")
     stored = F.coalesce(F.col("_stored"), F.lit(False))
-    by_key = flagged.agg(
-        F.coalesce(F.sum(F.when(stored, F.col("_n"))), F.lit(0)).alias("skipped_stored"),
-        F.coalesce(F.sum(F.when(~stored, F.col("_n") - 1)), F.lit(0)).alias("skipped_repeat"),
-        F.count_if(~stored).alias("inserted"),
-    )
-    return totals.crossJoin(by_key).select(
-        *[F.col(c).cast("bigint") for c in ("consumed", "accepted", "rejected", "skipped_stored", "skipped_repeat", "inserted")]
+
+    def total(rows: Column, which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, rows)), F.lit(0)).cast("bigint")
+
+    return flagged.agg(
+        total(F.col("_n"), F.lit(True)).alias("consumed"),
+        total(F.col("_n"), taken).alias("accepted"),
+        total(F.col("_n"), ~taken).alias("rejected"),
+        total(F.col("_n"), taken & stored).alias("skipped_stored"),
+        total(F.col("_n") - 1, taken & ~stored).alias("skipped_repeat"),
+        F.count_if(taken & ~stored).alias("inserted"),
     )
 
 

@@ -12,28 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import LABEL_DAYS
-from tidemark.functions.columns import cluster_series, ratio_minus_one, series_window
+from tidemark.functions.columns import ratio_minus_one, series_window
 
 
 def _close():
     return F.col("close_price")
 
-# Benchmark series are one row per trading day; this many rows is far more
-# than any calendar holds, so a larger one is joined with a shuffle instead.
-BENCHMARK_BROADCAST_ROWS = 200_000
-
 
 def attach_benchmark(universe: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``spy_close``: the benchmark's close on the same date, or null.
 
-    ``benchmark`` has one row per date. It is broadcast after a check of its
-    row count; past the limit the join shuffles both sides.
+    ``benchmark`` has one row per trading day, about 25,000 in a century, so
+    it is always small enough to broadcast.
     """
     b = benchmark.select("date", F.col("close_price").alias("spy_close"))
-    n = b.limit(BENCHMARK_BROADCAST_ROWS + 1).count()
-    if n <= BENCHMARK_BROADCAST_ROWS:
-        b = F.broadcast(b)
-    return universe.join(b, "date", "left")
+    return universe.join(F.broadcast(b), "date", "left")
 
 
 def forward_return(bars: DataFrame, days: Iterable[int] = tuple(LABEL_DAYS.values())) -> DataFrame:
@@ -67,7 +60,7 @@ def forward_returns_long(bars: DataFrame, max_days: int, value: str = "close_pri
         raise ValueError("max_days must be at least 1")
     w = series_window().rowsBetween(1, max_days)
     nxt = F.collect_list(F.struct(F.col(value).alias("c"))).over(w)
-    staged = cluster_series(bars).withColumn("_next", nxt)
+    staged = bars.withColumn("_next", nxt)
     exploded = staged.select(
         "*", F.posexplode("_next").alias("_i", "_later")
     ).drop("_next")

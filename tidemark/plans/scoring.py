@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import BENCHMARK_SYMBOL, HORIZON_NAMES, LABEL_DAYS, STORED_FLAG_THRESHOLD, TRAIN_END, TRAIN_START
-from tidemark.functions.columns import cluster_series
 from tidemark.operators import backtest as bt
 from tidemark.operators import model as ml
 from tidemark.operators.buckets import buy_flag
@@ -34,7 +33,7 @@ def labelled_panel(stock: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataF
     universe = universe_bars(stock, ("close_price", "volume"), benchmark=benchmark)
     staged = attach_benchmark(universe, benchmark_bars(stock, ("close_price",), benchmark=benchmark))
     days = tuple(LABEL_DAYS.values())
-    staged = benchmark_forward_return(forward_return(cluster_series(staged), days), days)
+    staged = benchmark_forward_return(forward_return(staged, days), days)
     returns = ["spy_close", *[f"forward_return_{h}" for h in days], *[f"spy_return_{h}" for h in days]]
     return ml.add_labels(compute_indicators(staged, carry=returns))
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.config import BENCHMARK_SYMBOL, FEATURES, HORIZON_NAMES, LABEL_DAYS, MA_SPANS, MACD_PARAMS
 from tidemark.config import MOMENTUM_LAGS, REPORT_MAX_DAYS, RSI_WINDOWS, VOLATILITY_WINDOWS
-from tidemark.functions.columns import cluster_series
 from tidemark.operators import backtest as bt
 from tidemark.operators import bars as ops
 from tidemark.operators import buckets as bk
@@ -217,7 +216,7 @@ def unpivot_returns(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluate_signals(spark: SparkSession, tables: str) -> DataFrame:
     days = tuple(LABEL_DAYS.values())
-    panel = _rule(cluster_series(_with_benchmark(spark, tables, ("close_price", "volume"))))
+    panel = _rule(_with_benchmark(spark, tables, ("close_price", "volume")))
     panel = rt.benchmark_forward_return(rt.forward_return(panel, days), days)
     return bt.evaluate_signals(panel)
 
@@ -315,7 +314,8 @@ def daily_board(spark: SparkSession, tables: str) -> DataFrame:
 def recent_report(spark: SparkSession, tables: str) -> DataFrame:
     top = exports.recent_report(_stock(spark, tables))
     path = f"{run_folder(spark, 'recent_report')}/report"
-    exports.write_csv(top.coalesce(1), path)
+    # Only the report's own rows move to the task that writes the file.
+    exports.write_csv(top.repartition(1).sortWithinPartitions("position"), path)
     return spark.read.schema(top.schema).options(**exports.CSV_OPTIONS).csv(path)
 
 
@@ -440,6 +440,9 @@ def produce_from_payloads(spark: SparkSession, tables: str) -> DataFrame:
 def parse_bar_messages(spark: SparkSession, tables: str) -> DataFrame:
     parsed = ing.parse_bar_messages(_feed(spark, tables))
     run = run_folder(spark, "parse_bar_messages")
+    # Decode once; the quarantine and the result both read the decoded rows.
+    parsed.write.parquet(f"{run}/decoded")
+    parsed = spark.read.schema(parsed.schema).parquet(f"{run}/decoded")
     parsed.where(~F.col("accepted")).select("msg_id", "value", "reason").write.parquet(f"{run}/quarantine")
     return parsed.select("msg_id", "accepted", *ing.TYPED_COLUMNS)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.config import BENCHMARK_SYMBOL
+from tidemark.functions.columns import cluster_series
 
 STOCK_DATA_SCHEMA = T.StructType(
     [
@@ -83,8 +84,13 @@ def scan_bars(stock: DataFrame, symbols: Iterable[str] | None = None) -> DataFra
 def universe_bars(
     stock: DataFrame, columns: Iterable[str] = PRICE_COLUMNS, benchmark: str = BENCHMARK_SYMBOL
 ) -> DataFrame:
-    """The bars of every symbol except the benchmark."""
-    return stored_bars(stock, columns, universe_only=True, benchmark=benchmark)
+    """The bars of every symbol except the benchmark, clustered by symbol.
+
+    Rows are brought together by symbol before repeated keys are removed, so
+    that step and all windows over a symbol's series share one shuffle.
+    """
+    universe = cluster_series(stock.where(F.col("symbol") != benchmark))
+    return stored_bars(universe, columns)
 
 
 def benchmark_bars(
