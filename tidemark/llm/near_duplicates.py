@@ -10,8 +10,8 @@ All pairs within the distance are found; two sets of similarity 0.8 share no
 key once in a million pairs.
 
 Candidates are confirmed on the full sets. A key shared by many documents
-isn't expanded into pairs: its members are first compared with the smallest
-one, and after that only across groups that are still apart.
+isn't expanded into pairs: its members are first compared with a central one,
+and after that only across groups that are still apart.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from tidemark.session import table_path
 PLACES, CHUNK, BITS = 32, 4, 16
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
+BLOCK = 256
+_SLICE = 1 << 14
 
 _random = np.random.Generator(np.random.PCG64(32))
 _SALTS = _random.integers(0, 1 << 64, PLACES, dtype=np.uint64)
@@ -102,7 +104,13 @@ def _pack_sets(words: int):
     return run
 
 
+def _similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * common >= percent * (a + b - common)
+
+
 def _confirm(percent: int):
+    """Pairs (low, high) whose full sets are similar enough."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -110,19 +118,62 @@ def _confirm(percent: int):
                 a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * common >= percent * (len(a) + len(b) - common))
+                linked.append(bool(_similar(common, len(a), len(b), percent)))
             yield batch.select(["low", "high"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (low, high) of document ids whose full sets are similar enough."""
-    pairs = written(pairs.filter("low < high").distinct(), "candidate-pairs")
-    nodes = pairs.select("low").union(pairs.select("high")).toDF("doc_id").distinct()
-    sets = written(docs.join(nodes, "doc_id").mapInArrow(_pack_sets(words), "node long, shingles binary"), "shingle-sets")
-    low, high = sets.toDF("low", "low_set"), sets.toDF("high", "high_set")
-    return written(pairs.join(high, "high").join(low, "low").mapInArrow(_confirm(percent), "low long, high long").distinct(), "confirmed-pairs")
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left with every right set."""
+    sets = left + right
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _SLICE):
+        a, b = np.searchsorted(column, [start, start + _SLICE])
+        holds = np.zeros((len(sets), _SLICE), dtype=np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        common += holds[: len(left)] @ holds[len(left) :].T
+    return common
+
+
+def _compare_blocks(percent: int):
+    """Links between the documents of two blocks that are in different groups."""
+
+    def read(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        values = block.values
+        return (*(values.field(c).to_numpy() for c in ("node", "group")), [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in values.field("shingles")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for apart, members in zip(batch.column("apart"), batch.column("members"), strict=True):
+                (a, a_group, a_sets), (b, b_group, b_sets) = read(apart), read(members)
+                sizes = [np.array([len(s) for s in sets]) for sets in (a_sets, b_sets)]
+                linked = _similar(common_counts(a_sets, b_sets), sizes[0][:, None], sizes[1][None, :], percent)
+                i, j = np.nonzero(linked & (a_group[:, None] != b_group[None, :]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a[i], b[j])), pa.array(np.maximum(a[i], b[j]))], ["low", "high"])
+
+    return run
+
+
+def _links_across(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that comparing with the centre alone leaves out.
+
+    ``grouped`` has node, group, centre and centre_group. Documents that are
+    not in their centre's group are compared, in blocks of bounded size, with
+    all documents around that centre; pairs within a group need no look.
+    """
+    apart = F.col("group") != F.col("centre_group")
+    around = grouped.groupBy("centre").agg(F.count("*").alias("size"), F.count_if(apart).alias("apart")).filter("apart > 0 AND size > 2").drop("apart")
+    rows = grouped.join(around, "centre").join(sets, "node").withColumn("outside", apart)
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    entry = F.collect_list(F.struct("node", "group", "shingles"))
+    members = rows.groupBy("centre", block).agg(entry.alias("members")).drop("block")
+    outside = rows.filter("outside").groupBy("centre", block).agg(entry.alias("apart")).drop("block")
+    return written(outside.join(members, "centre").mapInArrow(_compare_blocks(percent), "low long, high long").distinct(), "links-across")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -142,24 +193,34 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     alike = signed.filter("doc_id IS NOT NULL").groupBy("set_a", "set_b")
     nodes = written(alike.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")), "distinct-sets")
     members = nodes.select(F.explode("keys").alias("key"), "node", "n")
-    centres = members.groupBy("key").agg(F.min("node").alias("centre"), F.min_by("n", "node").alias("centre_n"), F.count("*").alias("size")).filter("size > 1").drop("size")
-    met = written(members.join(centres, "key").select("key", "node", "n", "centre", "centre_n"), "shared-keys")
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    met = written(members.join(sizes, "key"), "shared-keys")
+    # The centre of a key is the member that shares its keys with most others: the text that copies come from.
+    known_by = met.groupBy("node").agg(F.sum("size").alias("known_by"))
+    met = met.drop("size").join(known_by, "node")
+    order = F.struct("known_by", -F.col("node"), "n")
+    centres = met.groupBy("key").agg(F.max(order).alias("c")).select("key", (-F.col("c.col2")).alias("centre"), F.col("c.n").alias("centre_n"))
+    met = written(met.drop("known_by").join(centres, "key"), "centred-keys")
 
     def fits(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    near = _confirmed(met.filter(fits("n", "centre_n")).select(F.col("centre").alias("low"), F.col("node").alias("high")), known, words, percent)
+    # One pass over the texts gives the full sets of all candidates.
+    candidates = met.select(F.col("node").alias("doc_id")).distinct()
+    sets = written(known.join(candidates, "doc_id").mapInArrow(_pack_sets(words), "node long, shingles binary"), "shingle-sets")
+    pairs = met.filter("node <> centre").filter(fits("n", "centre_n")).select(F.col("centre").alias("low"), F.col("node").alias("high")).distinct()
+    low, high = sets.toDF("low", "low_set"), sets.toDF("high", "high_set")
+    near = written(pairs.join(high, "high").join(low, "low").mapInArrow(_confirm(percent), "low long, high long").distinct(), "confirmed-pairs")
+
     group = components(near)
-    grouped = met.join(group, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    grouped = met.select("node", "centre").distinct().join(group, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     centre_group = group.select(F.col("node").alias("centre"), F.col("component").alias("centre_group"))
     grouped = written(grouped.join(centre_group, "centre", "left").withColumn("centre_group", F.coalesce("centre_group", "centre")), "grouped-keys")
-    apart = grouped.filter("group <> centre_group").select("key", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-    across = grouped.filter("node <> centre").join(apart, "key").filter((F.col("group") != F.col("other_group")) & fits("n", "other_n"))
-    far = _confirmed(across.select(F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")), known, words, percent)
+    far = _links_across(grouped, sets, percent)
     copies = signed.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select(F.col("node").alias("low"), F.col("doc_id").alias("high"))
     group = written(components(near.union(far).union(copies)), "document-groups")
-    sizes = signed.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    found = sizes.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    counts = signed.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    found = counts.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     result = docs.select("doc_id").join(found, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return result.select(
