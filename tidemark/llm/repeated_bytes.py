@@ -29,7 +29,7 @@ from tidemark.llm.scratch import written
 from tidemark.session import table_path
 
 MATCH_BYTES = 100
-SEED_BYTES = 24
+SEED_BYTES = 16
 _CHUNK_BYTES = 1 << 21
 
 _REGIONS = "anchor long, doc_id long, start long, region binary"
@@ -37,6 +37,23 @@ _FIRSTS = "doc_id long, code long, begin int, stop int"
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, which makes its way through a shuffle a third smaller."""
+    for batch in batches:
+        texts = [(x.as_py() or "").encode() for x in batch.column("text")]
+        columns = [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array([pa.compress(x, "zstd", asbytes=True) for x in texts], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "packed"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``_pack`` and other columns with ``text`` restored, some rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            rows = batch.slice(at, 256)
+            texts = [pa.decompress(p.as_buffer(), n.as_py(), "zstd", asbytes=True) for p, n in zip(rows.column("packed"), rows.column("size"), strict=True)]
+            yield rows.append_column("text", pa.array(texts, pa.large_binary()))
+
+
 def _families(data: np.ndarray, offsets: np.ndarray) -> tuple[wordscan.SpanHasher, anchors.Families]:
     hasher = wordscan.code_bytes(data)
     return hasher, anchors.families(hasher, offsets, MATCH_BYTES, SEED_BYTES)
@@ -70,7 +87,7 @@ def _shared_regions(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray)
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in wordscan.blocks(batches):
+    for rows, data, offsets in wordscan.blocks(_unpack(batches)):
         found, codes, start = _shared_regions(rows, data, offsets)
         ids = rows.column("doc_id").to_numpy()[found.row]
         order = np.lexsort((start, ids, codes))
@@ -105,32 +122,48 @@ def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _earlier_elsewhere(chunk: pa.Table) -> pa.RecordBatch:
-    """For the first copy of each surrounding, the runs of passages that start earlier elsewhere."""
-    ids, start = chunk["doc_id"].to_numpy(), chunk["start"].to_numpy()
-    order = np.lexsort((start, ids))
-    regions = chunk["region"].take(pa.array(order)).combine_chunks()
-    ids, start = ids[order], start[order]
-    texts = regions.to_pylist()
-    offsets = np.cumsum([0, *map(len, texts)])
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    codes = wordscan.code_bytes(data)(offsets[:-1], offsets[1:])
-    first = np.sort(np.unique(codes, return_index=True)[1])
+    """For the first copy of each surrounding, the runs of passages that start earlier elsewhere.
+
+    Only anchors with several different surroundings need suffix order: all
+    passages of one surrounding differ.
+    """
+    ids, start, anchor = (chunk[c].to_numpy() for c in ("doc_id", "start", "anchor"))
+    codes = _hash_texts(chunk["region"])[2]
+    order = np.lexsort((start, ids, codes))
+    order = order[np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]) != 0)]
+    order = order[np.lexsort((start[order], ids[order]))]
+    ids, start, anchor, codes = ids[order], start[order], anchor[order], codes[order]
+    _, which, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+    varied = np.flatnonzero(counts[which] > 1)
+    data, offsets, _ = _hash_texts(chunk["region"].take(pa.array(order[varied])))
     ranks = prefix_ranks(data, MATCH_BYTES)
-    passages = np.concatenate([np.arange(offsets[i], offsets[i + 1] - MATCH_BYTES + 1) for i in first])
-    which = np.repeat(first, offsets[first + 1] - offsets[first] - MATCH_BYTES + 1)
-    suffixes = np.argsort(ranks[passages], kind="stable")
-    repeated = np.zeros(len(passages) + 1, dtype=bool)
-    repeated[suffixes[1:]] = ranks[passages[suffixes[1:]]] == ranks[passages[suffixes[:-1]]]
-    begins = np.flatnonzero(repeated[:-1] & (~np.roll(repeated, 1)[:-1] | (np.diff(which, prepend=-1) != 0)))
-    ends = np.flatnonzero(repeated[:-1] & (~repeated[1:] | (np.diff(which, append=-1) != 0))) + 1
-    clean = np.setdiff1d(first, which[begins])
-    row = np.concatenate([which[begins], clean])
-    begin = np.concatenate([passages[begins] - offsets[which[begins]], np.zeros(len(clean), dtype=np.int64)])
-    stop = np.concatenate([passages[ends - 1] + 1 - offsets[which[begins]], np.zeros(len(clean), dtype=np.int64)])
+    sizes = np.diff(offsets) - MATCH_BYTES + 1
+    which = np.repeat(varied, sizes)
+    place = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ranks = ranks[place + np.repeat(offsets[:-1], sizes)]
+    # Ties of the stable sort stand in corpus order: a repeat follows an earlier start.
+    suffixes = np.argsort(ranks, kind="stable")
+    repeated = np.zeros(len(ranks), dtype=bool)
+    repeated[suffixes[1:]] = ranks[suffixes[1:]] == ranks[suffixes[:-1]]
+    at = np.flatnonzero(repeated)
+    edge = (np.diff(at) != 1) | (np.diff(which[at]) != 0)
+    first, last = at[np.append(True, edge)[: len(at)]], at[np.append(edge, True)[: len(at)]]
+    clean = np.setdiff1d(np.arange(len(codes)), which[at])
+    none = np.zeros(len(clean), dtype=np.int64)
+    row = np.concatenate([which[first], clean])
+    begin, stop = np.concatenate([place[first], none]), np.concatenate([place[last] + 1, none])
     entries = _entry(codes[row], start[row]).view(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(entries), pa.array(begin, pa.int32()), pa.array(stop, pa.int32())], ["doc_id", "code", "begin", "stop"])
 
 
+def _hash_texts(regions: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes, offsets, hash of each) of a column of byte strings."""
+    texts = regions.to_pylist()
+    offsets = np.cumsum([0, *map(len, texts)])
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    return data, offsets, wordscan.code_bytes(data)(offsets[:-1], offsets[1:])
+
+
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Run ``_earlier_elsewhere`` on chunks of whole anchors; rows come sorted by anchor."""
     held: list[pa.RecordBatch] = []
@@ -151,7 +184,7 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in wordscan.blocks(batches):
+    for rows, data, offsets in wordscan.blocks(_unpack(batches)):
         found, codes, start = _shared_regions(rows, data, offsets)
         entries = anchors.keyed(found.row, _entry(codes, start))
         listed = rows.column("firsts").flatten()
@@ -193,11 +226,12 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
     shared = known.mapInArrow(_anchor_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).filter("n > 1").select("code")
     seeds = written(anchors.per_document(known.mapInArrow(_anchor_codes, "code long, doc_id long").join(shared, "code"), "seeds"), "seeds")
-    regions = known.join(seeds, "doc_id").mapInArrow(_regions, _REGIONS)
+    packed = docs.mapInArrow(_pack, "doc_id long, size long, packed binary")
+    regions = packed.join(seeds, "doc_id").mapInArrow(_regions, _REGIONS)
     firsts = regions.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_first_copies, _FIRSTS)
     firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("code", "begin", "stop")).alias("firsts"))
     repeats = written(seeds.join(firsts, "doc_id", "left"), "first-copies")
-    return docs.join(repeats, "doc_id", "left").mapInArrow(_without_repeats, _RESULT)
+    return packed.join(repeats, "doc_id", "left").mapInArrow(_without_repeats, _RESULT)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
