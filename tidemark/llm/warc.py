@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ from tidemark.session import run_folder, table_path
 RECORDS_PER_FILE = 4_000
 BREAK = "\r\n"
 _VERSION = b"WARC/1."
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
@@ -111,6 +113,8 @@ def _parse(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | str:
     head = data.find(b"\r\n\r\n", at)
     if head < 0:
         return "header has no end"
+    if _VERSION_LINE.search(data, at + len(_VERSION), head):
+        return "header is cut off"
     fields = _fields(data[at:head])
     length = fields.get("content-length", "")
     if not (length.isascii() and length.isdigit()):
