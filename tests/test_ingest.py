@@ -141,24 +141,24 @@ def test_stream_counts_summed_over_batches_match_one_pass(spark):
     stream.ingest_bar_stream(spark, src, table, "counted", f"{run}/counted", f"{run}/ck")
     summed = stream.run_counts(spark, f"{run}/counted").first().asDict()
     one_pass = ing.ingest_counts(ing.parse_bar_messages(_feed(spark)), _stock(spark)).first().asDict()
-    assert spark.read.parquet(f"{run}/counted/counts").count() == 4
+    assert spark.read.parquet(f"{run}/counted/staged").select("batch_id").distinct().count() == 4
     assert summed == one_pass == {
         "consumed": 8, "accepted": 4, "rejected": 4, "skipped_stored": 1, "skipped_repeat": 1, "inserted": 2
     }
-    # A new id is the largest id before its batch plus its msg_id: 1 + 3, then 4 + 8.
+    # New rows are numbered from the largest stored id on, in landing order.
     appended = sorted((r["symbol"], r["id"]) for r in table.appended(spark).collect())
-    assert appended == [("AAA", 4), ("BBB", 12)]
+    assert appended == [("AAA", 2), ("BBB", 3)]
 
 
 def test_stream_stopped_after_a_write_resumes_without_duplicates(spark):
     run = run_folder(spark, "test-resume")
     _landed_feed(spark, f"{run}/feed", 4)
     table = stream.BarTableLocation(_base(spark, run), f"{run}/appended")
-    stops = {2}
+    stops = {"batch 2"}
 
-    def stop_after(batch_id):
-        if batch_id in stops:
-            stops.discard(batch_id)
+    def stop_after(step):
+        if step in stops:
+            stops.discard(step)
             raise RuntimeError("stopped on purpose")
 
     src = stream.read_bar_stream(spark, f"{run}/feed", max_files_per_trigger=1)
@@ -171,6 +171,34 @@ def test_stream_stopped_after_a_write_resumes_without_duplicates(spark):
     assert len(ids) == len(set(ids)) and min(ids[1:] or [2]) > 1
 
 
+@pytest.mark.parametrize("segments", [1, 2, 8])
+def test_batch_boundaries_and_a_stop_in_the_append_change_nothing(spark, segments):
+    # Made-up messages whose landing order is the reverse of their arrival order.
+    close = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+    days = ["2024-01-02", "2024-01-03", "2024-01-04", "2024-01-03", "2024-01-02", "2024-01-04", "2024-01-03"]
+    rows = [(i + 1, 0, i, T0 - dt.timedelta(seconds=i), _msg("AAA", days[i], close=close[i])) for i in range(7)]
+    rows.append((8, 0, 8, T0, None))
+    run = run_folder(spark, "test-boundaries")
+    landed = spark.createDataFrame(rows, ing.FEED_SCHEMA)
+    table = stream.BarTableLocation(_base(spark, run), f"{run}/appended")
+
+    def stop_in_append(step):
+        if step == "append":
+            raise RuntimeError("stopped on purpose")
+
+    for i in range(segments):
+        landed.where(F.col("msg_id") % segments == i).coalesce(1).write.mode("append").parquet(f"{run}/feed")
+    src = stream.read_bar_stream(spark, f"{run}/feed", max_files_per_trigger=1)
+    with pytest.raises(RuntimeError):
+        stream.ingest_bar_stream(spark, src, table, "r", run, f"{run}/ck", stop_in_append)
+    src = stream.read_bar_stream(spark, f"{run}/feed", max_files_per_trigger=1)
+    stream.ingest_bar_stream(spark, src, table, "r", run, f"{run}/ck")
+    assert _rows(stream.appended_bars(spark, table, "r")) == [("AAA", dt.date(2024, 1, 3), 7.0), ("AAA", dt.date(2024, 1, 4), 6.0)]
+    assert stream.run_counts(spark, run).first().asDict() == {
+        "consumed": 8, "accepted": 7, "rejected": 1, "skipped_stored": 2, "skipped_repeat": 3, "inserted": 2
+    }
+
+
 def test_published_bars_parse_back_to_the_same_rows(spark):
     bars = spark.createDataFrame(
         [("AAA", dt.date(2024, 1, 5), 14.050000190734863, None, 1.0, 0.5, 123), ("BBB", dt.date(2021, 3, 1), 1e-7, 2.0, 3.0, 4.0, None)],

@@ -154,41 +154,66 @@ def new_bars(winners: DataFrame, stock: DataFrame) -> DataFrame:
     return winners.join(stored_keys(stock), ["symbol", "date"], "left_anti").select(*winners.columns)
 
 
-def ingest_counts(parsed: DataFrame, stock: DataFrame) -> DataFrame:
-    """Counts of one ingest run over the feed against the table before it.
+def key_arrivals(parsed: DataFrame) -> DataFrame:
+    """One row per key of decoded messages: how many arrived, and the first of them.
 
-    consumed = accepted + rejected; accepted = inserted + skipped_stored +
-    skipped_repeat. Messages are first counted per key (rejected ones have
-    none), so they are decoded once and one row per key meets the stored keys.
+    Rejected messages have no key and share one row. ``merge_arrivals`` adds
+    up the rows of several parts of a feed.
     """
-    per_key = parsed.groupBy("accepted", "symbol", "date").agg(F.count("*").alias("_n"))
-    flagged = per_key.join(
-        stored_keys(stock).distinct().withColumn("_stored", F.lit(True)), ["symbol", "date"], "left"
+    bar = F.struct("msg_id", *[c for c in TYPED_COLUMNS if c not in ("symbol", "date")])
+    return parsed.groupBy("accepted", "symbol", "date").agg(
+        F.count("*").alias("n_messages"),
+        F.min(arrival_order()).alias("arrival"),
+        F.min_by(bar, arrival_order()).alias("first"),
     )
-    taken = F.col("accepted")
-    stored = F.coalesce(F.col("_stored"), F.lit(False))
+
+
+def merge_arrivals(parts: DataFrame) -> DataFrame:
+    """``key_arrivals`` of a whole feed from those of its parts, however it was cut."""
+    return parts.groupBy("accepted", "symbol", "date").agg(
+        F.sum("n_messages").alias("n_messages"), F.min_by("first", "arrival").alias("first")
+    )
+
+
+def flag_stored(keys: DataFrame, stock: DataFrame) -> DataFrame:
+    """Add ``stored``: whether the bar table holds the row's key."""
+    held = stored_keys(stock).distinct().withColumn("_stored", F.lit(True))
+    flagged = keys.join(held, ["symbol", "date"], "left")
+    return flagged.withColumn("stored", F.coalesce("_stored", F.lit(False))).drop("_stored")
+
+
+def count_messages(keys: DataFrame) -> DataFrame:
+    """Ingest counts from one row per key with ``accepted``, ``n_messages`` and ``stored``."""
+    taken, stored = F.col("accepted"), F.col("stored")
 
     def total(rows: Column, which: Column) -> Column:
         return F.coalesce(F.sum(F.when(which, rows)), F.lit(0)).cast("bigint")
 
-    return flagged.agg(
-        total(F.col("_n"), F.lit(True)).alias("consumed"),
-        total(F.col("_n"), taken).alias("accepted"),
-        total(F.col("_n"), ~taken).alias("rejected"),
-        total(F.col("_n"), taken & stored).alias("skipped_stored"),
-        total(F.col("_n") - 1, taken & ~stored).alias("skipped_repeat"),
+    return keys.agg(
+        total(F.col("n_messages"), F.lit(True)).alias("consumed"),
+        total(F.col("n_messages"), taken).alias("accepted"),
+        total(F.col("n_messages"), ~taken).alias("rejected"),
+        total(F.col("n_messages"), taken & stored).alias("skipped_stored"),
+        total(F.col("n_messages") - 1, taken & ~stored).alias("skipped_repeat"),
         F.count_if(taken & ~stored).alias("inserted"),
     )
 
 
-def bar_rows_for_table(new: DataFrame, id_base: Column) -> DataFrame:
-    """New bars in the bar table's layout: fresh ids above ``id_base``, no scores.
+def ingest_counts(parsed: DataFrame, stock: DataFrame) -> DataFrame:
+    """Counts of one ingest run over the feed against the table before it.
 
-    The id is ``id_base + msg_id``: unique, larger than every stored id, and
-    ordered like the landing sequence, without a global ranking step.
+    consumed = accepted + rejected; accepted = inserted + skipped_stored +
+    skipped_repeat. Messages are first counted per key (rejected ones have
+    none), so they are decoded once and one row per key meets the stored keys.
     """
+    per_key = parsed.groupBy("accepted", "symbol", "date").agg(F.count("*").alias("n_messages"))
+    return count_messages(flag_stored(per_key, stock))
+
+
+def bar_rows_for_table(new: DataFrame, new_id: Column) -> DataFrame:
+    """New bars in the bar table's layout, with ``new_id`` as their id and no scores."""
     return new.select(
-        (id_base + F.col("msg_id")).cast("bigint").alias("id"),
+        new_id.cast("bigint").alias("id"),
         "symbol",
         "open_price",
         "close_price",

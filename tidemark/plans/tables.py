@@ -468,10 +468,11 @@ def append_bars(spark: SparkSession, tables: str) -> DataFrame:
     stock = _stock(spark, tables)
     new = ing.new_bars(ing.dedup_first_wins(ing.parse_bar_messages(_feed(spark, tables))), stock)
     id_base = stock.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    rows = ing.bar_rows_for_table(new.crossJoin(F.broadcast(id_base)), F.col("_base"))
+    # Landing numbers above the largest stored id are unique without ranking the new rows.
+    rows = ing.bar_rows_for_table(new.crossJoin(F.broadcast(id_base)), F.col("_base") + F.col("msg_id"))
     table = _new_table(spark, tables)
     table.ensure(spark)
-    rows.write.parquet(table.batch_path("append_bars", 0))
+    rows.write.parquet(table.run_path("append_bars"))
     return table.read(spark)
 
 
@@ -501,7 +502,7 @@ def ingest_bar_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """The stream's own counts of one ingest run, summed over its micro-batches."""
+    """The stream's own counts of one ingest run over all its micro-batches."""
     table = _new_table(spark, tables)
     run_path = run_folder(spark, "stream_ingest_counts")
     run = run_path.rsplit("/", 1)[-1]
