@@ -22,9 +22,10 @@ from tidemark.operators import buckets as bk
 from tidemark.operators import indicators as ind
 from tidemark.operators import ingest as ing
 from tidemark.operators import model as ml
+from tidemark.operators import reconcile
 from tidemark.operators import returns as rt
 from tidemark.operators import serving as srv
-from tidemark.plans import producers, reports, scoring
+from tidemark.plans import daily, producers, reports, scoring
 from tidemark.session import run_folder, table_path
 from tidemark.sources import bar_table as bt_src
 from tidemark.sources import exports, feed, vendor
@@ -516,3 +517,30 @@ def ingest_replay_idempotent(spark: SparkSession, tables: str) -> DataFrame:
     _ingest_run(spark, tables, table, "ingest_first")
     replay = _ingest_run(spark, tables, table, "ingest_replay")
     return stream.appended_bars(spark, table, replay)
+
+
+# Across sources -----------------------------------------------------------
+
+
+def compare_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which the bar table, the feed and both vendors can be compared, with the spread of closes."""
+    messages = ing.parse_bar_messages(_feed(spark, tables)).where("accepted")
+    history = vendor.normalize_history(_history(spark, tables))
+    return reconcile.compare_closes(_stock(spark, tables), messages, history, vendor.flatten_daily_series(_payloads(spark, tables)))
+
+
+def restate_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the feed, correct the table by each day's last message and list the changed rows."""
+    table = _new_table(spark, tables)
+    _ingest_run(spark, tables, table, "ingest_before_restating")
+    restated = reconcile.restate_bars(table.read(spark), ing.parse_bar_messages(_feed(spark, tables)))
+    path = f"{run_folder(spark, 'restate_bars')}/stock_data"
+    restated.write.parquet(path)
+    changed = spark.read.schema(restated.schema).parquet(path).where("changed")
+    return changed.select("symbol", F.to_date("date").alias("date"), *reconcile.RESTATED_COLUMNS, "old_close")
+
+
+def daily_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish vendor bars, ingest the topic, score the grown table and return its board."""
+    run = run_folder(spark, "daily_run")
+    return daily.daily_run(spark, _history(spark, tables), tables, "bar_feed.parquet", _new_table(spark, tables), _domains(spark, tables), run)
