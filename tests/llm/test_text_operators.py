@@ -130,6 +130,14 @@ def test_site_lines_go_only_where_they_are_common(spark):
     assert texts == {i: (f"story {i}" if i < 10 else t) for i, _, t in rows}
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    story = "first line\nsecond line"
+    rows = [(i, "a", story) for i in range(8)] + [(10 + i, "a", f"menu\npage {i}") for i in range(8)]
+    cleaned = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id BIGINT, source STRING, text STRING"), ratio=0.2)
+    texts = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+    assert texts == {i: story if i < 8 else f"page {i - 10}" for i, _, _ in rows}
+
+
 def test_mix_meets_its_targets_and_reruns_agree(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["big"] * 5 + ["b", "c", None]), "w " * rng.randint(0, 60)) for i in range(3000)]

@@ -2,7 +2,9 @@
 
 For every site, the pages that hold a line are divided by the site's pages;
 a line above ``ratio`` is boilerplate there and goes from all of the site's
-texts. A line that is common elsewhere stays where it is rare.
+texts. A line that is common elsewhere stays where it is rare. Pages with equal
+texts count as one page, so copying a page doesn't turn its content into
+boilerplate.
 
 A site has at most (mean distinct lines of a page) / ratio such lines, so
 they travel as one short array per site, while texts stay where they are
@@ -28,14 +30,15 @@ def _line_code(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per site with boilerplate: ``site`` and ``codes``, the hashes of its lines.
 
-    Only lines with text count, once per page. A line must be on at least
-    ``min_pages`` pages, so that a site of one page keeps its text.
+    Only lines with text count, once per page, and equal texts of a site are
+    one page. A line must be on at least ``min_pages`` pages, so that a site of
+    one page keeps its text.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    pages = docs.select(
-        F.col("source").alias("site"),
-        F.explode(F.array_append(F.array_distinct(F.transform(F.coalesce(lines, F.array().cast("array<string>")), _line_code)), F.lit(None))).alias("code"),
-    )
+    codes = F.array_distinct(F.transform(F.coalesce(lines, F.array().cast("array<string>")), _line_code))
+    # The text's hash tells pages with equal lines in another order or spacing apart.
+    distinct = docs.select(F.col("source").alias("site"), F.xxhash64("text").alias("page"), codes.alias("codes")).distinct()
+    pages = distinct.select("site", F.explode(F.array_append("codes", F.lit(None))).alias("code"))
     # Each page also adds one null code, so the null row of a site counts its pages.
     counts = written(pages.groupBy("site", "code").agg(F.count("*").alias("pages")).filter(F.col("code").isNull() | (F.col("pages") >= min_pages)), "line-counts")
     totals = counts.filter("code IS NULL").select(F.col("site").alias("of"), F.col("pages").alias("total"))
@@ -47,8 +50,8 @@ def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN
     """``docs`` with boilerplate lines gone from ``text``, plus ``n_lines`` and ``n_dropped``.
 
     ``source`` names the site; rows without one form a site of their own.
-    Null and empty texts stay as they are, repeated rows count as pages each,
-    and all other columns pass through.
+    Null and empty texts stay as they are, rows that repeat a site's text count
+    as one page, and all other columns pass through.
     """
     common = written(boilerplate_lines(docs.select("source", "text"), ratio, min_pages), "boilerplate")
     common = common.select(F.struct("site", "codes").alias("_boilerplate"))
