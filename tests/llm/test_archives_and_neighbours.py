@@ -65,3 +65,20 @@ def test_neighbours_reach_the_exact_ones(spark):
         exact |= {(q, int(i)) for i in np.lexsort((np.arange(1500), -scores))[:5]}
     assert len(got) == len(exact) and len(got & exact) >= 0.9 * len(exact)
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def _recall(spark, vectors):
+    """Share of the exact five nearest that the search finds for every 50th vector."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, table.where("vec_id % 50 = 0")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::50] @ unit.T
+    scores[np.arange(len(scores)), np.arange(0, len(vectors), 50)] = -2
+    exact = {(50 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:5]}
+    return len(got & exact) / len(exact)
+
+
+def test_walks_widen_until_they_find_the_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BEAM", 1)
+    monkeypatch.setattr(neighbours, "DEGREE", 8)
+    assert _recall(spark, np.random.default_rng(5).standard_normal((4000, 64))) >= 0.9

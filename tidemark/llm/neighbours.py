@@ -10,6 +10,10 @@ A search walks the graph: from its entry, a query repeatedly looks at the
 neighbours of the best vectors found so far, until nothing better turns up.
 Vectors that occur several times are one graph node.
 
+How many nodes a walk must keep in view grows with the table. So the walks are
+held against a full scan for a sample of the queries, and widened until they
+find nearly all of its neighbours.
+
 Graph and walk use 8-bit copies of the vectors' directions, which keeps the
 joins small; the best nodes of a walk are then scored by the exact cosine of
 the original vectors in double precision.
@@ -31,10 +35,13 @@ DEGREE = 32
 START_ORDERS = 8
 START_BLOCK = 2048
 BEAM = 96
+# Walks widen until they find this share of the neighbours of SAMPLE queries.
+RECALL = 0.95
+SAMPLE = 256
 # Rounds end when fewer than this share of the links is new.
 SETTLED = 0.1
 
-_LINKS = "node long, other long, score float"
+_LINKS = "node long, other long, score double"
 
 
 def _directions(column: pa.Array) -> np.ndarray:
@@ -84,7 +91,7 @@ def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordB
     node, other, score = node[fresh], other[fresh], score[fresh]
     best = np.arange(len(node)) - np.searchsorted(node, node) < DEGREE
     node, other, score = node[best], other[best], score[best]
-    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32))], ["node", "other", "score"])
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score)], ["node", "other", "score"])
 
 
 def _start_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +116,13 @@ def _compare_neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             row = np.repeat(np.arange(len(sizes)), sizes)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             unit = _directions(flat.field("unit"))
-            padded = np.zeros((len(sizes), sizes.max(), unit.shape[1]), dtype=np.float32)
+            padded = np.zeros((len(sizes), sizes.max(), unit.shape[1]))
             padded[row, place] = unit
             ids = np.full(padded.shape[:2], -1, dtype=np.int64)
             ids[row, place] = flat.field("other").to_numpy()
             new = np.zeros(ids.shape, dtype=bool)
             new[row, place] = flat.field("fresh").to_numpy(zero_copy_only=False)
-            bound = np.full(ids.shape, np.inf, dtype=np.float32)
+            bound = np.full(ids.shape, np.inf)
             bound[row, place] = flat.field("bound").to_numpy()
             used = np.zeros(ids.shape, dtype=bool)
             used[row, place] = True
@@ -151,7 +158,7 @@ def build_graph(directions: DataFrame) -> DataFrame:
         # A vector may be in many lists; its closest ones are enough to pass news on.
         backward = _keep_best(graph, DEGREE, by="other").select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh")
         around = graph.select("node", "other", "fresh").union(backward).groupBy(*pairs).agg(F.max("fresh").alias("fresh"))
-        bound = F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(-2.0)).cast("float").alias("bound")
+        bound = F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(-2.0)).alias("bound")
         details = units.join(graph.groupBy("node").agg(bound), "node").select(F.col("node").alias("other"), "unit", "bound")
         near = around.join(details, "other").groupBy("node").agg(F.collect_list(F.struct("other", "unit", "bound", "fresh")).alias("near"))
         found = near.select("near").mapInArrow(_compare_neighbourhoods, _LINKS)
@@ -167,28 +174,66 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("node"), pa.array(scores)], ["query_id", "node", "score"])
 
 
-def search(directions: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+def _scan(ids: list[int], entries: list[int], units: list[bytes], k: int):
+    """The ``k`` best nodes of each batch for every given query, without its entry."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = _directions(pa.array(units, pa.binary()))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            nodes = batch.column("node").to_numpy()
+            scores = asked @ _directions(batch.column("unit")).T
+            scores[np.array(entries)[:, None] == nodes[None, :]] = -np.inf
+            top = np.argpartition(-scores, k, axis=1)[:, :k] if len(nodes) > k else np.tile(np.arange(len(nodes)), (len(ids), 1))
+            row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, top, axis=1)))
+            best = top[row, place]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(ids)[row]), pa.array(nodes[best]), pa.array(scores[row, best])], ["query_id", "node", "score"])
+
+    return run
+
+
+def sample_neighbours(directions: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The true ``k`` nearest nodes (query_id, node) of up to ``SAMPLE`` rows of ``queries``, by a full scan."""
+    rows = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLE).select("query_id", "entry", "query").collect()
+    if not rows:
+        return queries.select("query_id", F.col("entry").alias("node"))
+    ids, entries, units = (list(column) for column in zip(*rows, strict=True))
+    scanned = directions.select("node", "unit").mapInArrow(_scan(ids, entries, list(map(bytes, units)), k), "query_id long, node long, score double")
+    return written(_keep_best(scanned, k, by="query_id").select("query_id", "node"), "sample")
+
+
+def search(directions: DataFrame, graph: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
     """Best nodes found for each row of ``queries`` (query_id, query, entry): query_id, node, score.
 
     ``query`` is a direction code, ``entry`` the node to start from; a vector
     that is in the graph starts at itself. Links are followed both ways. Each
     step looks at the neighbours of the ``beam`` best nodes found, as far as
-    they are new, and the walk ends when no query has any.
+    they are new, and the walk ends when no query has any. While the walks miss
+    too many of the sampled queries' ``k`` nearest nodes, they go on with twice
+    the beam, unless the last widening found no more of them.
     """
     units = directions.select("node", "unit")
     links = written(graph.select("node", "other").union(graph.select("other", "node")).distinct(), "walks")
+    wanted = sample_neighbours(directions, queries, k)
+    total, before = wanted.count(), -1
 
     def scored(steps: DataFrame) -> DataFrame:
-        return steps.join(units, "node").join(queries.select("query_id", "query"), "query_id").mapInArrow(_near, "query_id long, node long, score float")
+        return steps.join(units, "node").join(queries.select("query_id", "query"), "query_id").mapInArrow(_near, "query_id long, node long, score double")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
     found = written(scored(queries.select("query_id", F.col("entry").alias("node"))).withColumn("seen", F.lit(False)), "found")
-    while not found.filter(~F.col("seen")).isEmpty():
-        ahead = found.filter(~F.col("seen")).join(links, "node").select("query_id", F.col("other").alias("node")).distinct()
-        ahead = ahead.join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")
-        pool = found.withColumn("seen", F.lit(True)).union(scored(ahead).withColumn("seen", F.lit(False)))
-        found = written(pool.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= beam).drop("rank"), "found")
-    return found.drop("seen")
+    while True:
+        while not found.filter(~F.col("seen")).isEmpty():
+            ahead = found.filter(~F.col("seen")).join(links, "node").select("query_id", F.col("other").alias("node")).distinct()
+            ahead = ahead.join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")
+            pool = found.withColumn("seen", F.lit(True)).union(scored(ahead).withColumn("seen", F.lit(False)))
+            found = written(pool.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= beam).drop("rank"), "found")
+        hits = found.join(wanted, ["query_id", "node"]).count()
+        if hits >= RECALL * total or hits <= before:
+            return found.drop("seen")
+        # Nodes that the narrow beam dropped come up again from the kept ones.
+        found, before, beam = found.withColumn("seen", F.lit(False)), hits, 2 * beam
 
 
 def _cosine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +257,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = vectors.join(queries.select("vec_id").distinct(), "vec_id").join(nodes.select("node", "vector"), "vector")
     asked = asked.join(directions.select("node", "unit"), "node")
     asked = written(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.col("unit").alias("query"), F.col("node").alias("entry")), "queries")
-    found = search(directions, build_graph(directions), asked, max(BEAM, 4 * k))
+    found = search(directions, build_graph(directions), asked, k, max(BEAM, 4 * k))
     best = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))).filter(F.col("rank") <= 4 * k)
     exact = best.select("query_id", "node").join(nodes, "node").join(asked.select("query_id", "asked"), "query_id")
     exact = exact.mapInArrow(_cosine, "query_id long, ids array<long>, score double")
