@@ -82,3 +82,9 @@ def test_walks_widen_until_they_find_the_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BEAM", 1)
     monkeypatch.setattr(neighbours, "DEGREE", 8)
     assert _recall(spark, np.random.default_rng(5).standard_normal((4000, 64))) >= 0.9
+
+
+def test_neighbours_within_a_group_of_near_copies(spark):
+    random = np.random.default_rng(6)
+    group = random.standard_normal(64) + 0.003 * random.standard_normal((1000, 64))
+    assert _recall(spark, np.concatenate([group, random.standard_normal((500, 64))])) >= 0.9

@@ -14,9 +14,10 @@ How many nodes a walk must keep in view grows with the table. So the walks are
 held against a full scan for a sample of the queries, and widened until they
 find nearly all of its neighbours.
 
-Graph and walk use 8-bit copies of the vectors' directions, which keeps the
-joins small; the best nodes of a walk are then scored by the exact cosine of
-the original vectors in double precision.
+Graph and walk score single-precision unit vectors in double precision, which
+also tells the members of a group of near-equal vectors apart. Nodes that this
+rounding could have put in the wrong order are then scored by the exact cosine
+of the original vectors.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BEAM = 96
 # Walks widen until they find this share of the neighbours of SAMPLE queries.
 RECALL = 0.95
 SAMPLE = 256
+# Bound on the error of a score of two single-precision unit vectors.
+ROUNDING = 1e-6
 # Rounds end when fewer than this share of the links is new.
 SETTLED = 0.1
 
@@ -45,9 +48,9 @@ _LINKS = "node long, other long, score double"
 
 
 def _directions(column: pa.Array) -> np.ndarray:
-    """Unit vectors of the 8-bit codes in ``column``, one per row."""
-    codes = np.frombuffer(b"".join(column.to_pylist()), dtype=np.int8).reshape(len(column), -1).astype(np.float32)
-    return codes / np.linalg.norm(codes, axis=1, keepdims=True)
+    """Unit vectors of the single-precision ones in ``column``, one per row."""
+    stored = np.frombuffer(b"".join(column.to_pylist()), dtype=np.float32).reshape(len(column), -1).astype(np.float64)
+    return stored / np.linalg.norm(stored, axis=1, keepdims=True)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -74,11 +77,12 @@ def _start_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         vectors = np.array(batch.column("vector").to_pylist(), dtype=np.float64)
-        codes = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127).astype(np.int8)
+        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+        units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
         planes = np.random.default_rng(10).standard_normal((vectors.shape[1], 31 * START_ORDERS))
         sides = (vectors @ planes > 0).reshape(len(vectors), START_ORDERS, 31)
         keys = sides @ (1 << np.arange(31)[::-1])
-        columns = [batch.column("node"), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))]
+        columns = [batch.column("node"), pa.array([u.tobytes() for u in units], pa.binary()), pa.array(keys.tolist(), pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, ["node", "unit", "keys"])
 
 
@@ -140,7 +144,7 @@ def _keep_best(links: DataFrame, count: int, by: str = "node") -> DataFrame:
 
 
 def direction_codes(nodes: DataFrame) -> DataFrame:
-    """(node, unit, keys): 8-bit direction of each node and its sides of ``START_ORDERS`` sets of planes."""
+    """(node, unit, keys): unit vector of each node and its sides of ``START_ORDERS`` sets of planes."""
     return written(nodes.select("node", "vector").mapInArrow(_start_keys, "node long, unit binary, keys array<long>"), "directions")
 
 
@@ -206,7 +210,7 @@ def sample_neighbours(directions: DataFrame, queries: DataFrame, k: int) -> Data
 def search(directions: DataFrame, graph: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
     """Best nodes found for each row of ``queries`` (query_id, query, entry): query_id, node, score.
 
-    ``query`` is a direction code, ``entry`` the node to start from; a vector
+    ``query`` is a unit vector, ``entry`` the node to start from; a vector
     that is in the graph starts at itself. Links are followed both ways. Each
     step looks at the neighbours of the ``beam`` best nodes found, as far as
     they are new, and the walk ends when no query has any. While the walks miss
@@ -258,7 +262,10 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = asked.join(directions.select("node", "unit"), "node")
     asked = written(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.col("unit").alias("query"), F.col("node").alias("entry")), "queries")
     found = search(directions, build_graph(directions), asked, k, max(BEAM, 4 * k))
-    best = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))).filter(F.col("rank") <= 4 * k)
+    # The query's own node is among the best, so the k-th neighbour is the next one after k.
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
+    last = F.nth_value("score", k + 1).over(best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    best = found.withColumn("last", last).filter(F.col("last").isNull() | (F.col("score") >= F.col("last") - ROUNDING))
     exact = best.select("query_id", "node").join(nodes, "node").join(asked.select("query_id", "asked"), "query_id")
     exact = exact.mapInArrow(_cosine, "query_id long, ids array<long>, score double")
     rows = exact.select("query_id", F.explode("ids").alias("vec_id"), "score").filter("vec_id <> query_id")
