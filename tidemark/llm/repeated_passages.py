@@ -1,11 +1,11 @@
-"""Remove passages that an earlier document already has (seed and extend).
+"""Remove passages that an earlier document already has.
 
-1. Seed: documents meet on winnowed anchors, which every common passage of
+1. Documents meet on winnowed anchors, which every common passage of
    ``PASSAGE_WORDS`` words shares. Anchors of a single document end here.
-2. Extend: around each shared anchor the match is extended word by word both
-   ways, over all passages that hold the anchor. A passage matches if a
-   document with a smaller id has it too.
-3. Matching passages that overlap join into maximal repeats, whose words go.
+2. Every passage of ``PASSAGE_WORDS`` words that holds a shared anchor is
+   hashed. It repeats if a document with a smaller id has the same hash.
+3. The words of repeating passages go. A longer match is a run of overlapping
+   passages, so it goes as a whole.
 
 Documents are never paired: a passage is compared with the smallest document
 that has it, which an aggregate finds, so the work grows with the text also
