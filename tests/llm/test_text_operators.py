@@ -122,6 +122,12 @@ def test_repeated_words_and_verdicts(docs, rows):
         assert (row["m"]["n_words"], row["m"]["n_repeat_words"]) == (len(words), len(covered))
 
 
+def test_repeats_far_into_a_long_text_count(spark):
+    size = (1 << 24) + 100
+    words = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: (i % (size - 50)).cast("string"))
+    assert spark.range(1).select(words.alias("words")).select(quality.repeated_words(F.col("words"))).first()[0] == 100
+
+
 def test_site_lines_go_only_where_they_are_common(spark):
     rows = [(i, "a", f"menu\nstory {i}") for i in range(10)] + [(10, "b", "menu\nother"), (11, None, None)]
     rows += [(20 + i, "b", f"page {i}") for i in range(9)]

@@ -26,9 +26,6 @@ from tidemark.session import table_path
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 
-# A sorted window is one long: 40 bits of hash above 24 bits of position.
-_POSITION_BITS = 24
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -67,17 +64,12 @@ def repeated_words(words: Column) -> Column:
     with equal hashes are compared word by word.
     """
 
-    def position(window: Column) -> Column:
-        return window.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).cast("int")
-
     def same(a: Column, b: Column) -> Column:
-        return (F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)) & (
-            F.slice(words, position(a) + 1, WINDOW_WORDS) == F.slice(words, position(b) + 1, WINDOW_WORDS)
-        )
+        return (a["code"] == b["code"]) & (F.slice(words, a["at"] + 1, WINDOW_WORDS) == F.slice(words, b["at"] + 1, WINDOW_WORDS))
 
     windows = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
-        lambda i: F.shiftleft(F.xxhash64(*(words[i + k] for k in range(WINDOW_WORDS))), _POSITION_BITS).bitwiseOR(i.cast("long")),
+        lambda i: F.struct(F.xxhash64(*(words[i + k] for k in range(WINDOW_WORDS))).alias("code"), i.alias("at")),
     )
 
     def covered(ordered: Column) -> Column:
@@ -86,7 +78,7 @@ def repeated_words(words: Column) -> Column:
             lambda w, j: ((j > 0) & same(F.get(ordered, j - 1), w))
             | ((j < F.size(ordered) - 1) & same(F.get(ordered, j + 1), w)),
         )
-        places = F.transform(repeated, lambda w: F.sequence(position(w), position(w) + WINDOW_WORDS - 1))
+        places = F.transform(repeated, lambda w: F.sequence(w["at"], w["at"] + WINDOW_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
     found = F.when(F.size(words) > WINDOW_WORDS, _let(F.sort_array(windows), covered))
