@@ -33,15 +33,33 @@ def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_number``, which tells different texts apart and follows the order of the ids.
+
+    It is the id itself, unless some id has several texts. Rows without an id
+    have no number.
+    """
+    code = F.xxhash64("text")
+    known = docs.filter("doc_id IS NOT NULL").select("doc_id", code.alias("_text"))
+    if known.groupBy("doc_id").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).filter("a < b").isEmpty():
+        return docs.withColumn("_number", F.col("doc_id"))
+    ordered = known.distinct().repartitionByRange("doc_id", "_text").sortWithinPartitions("doc_id", "_text")
+    numbers = written(ordered.withColumn("_number", F.monotonically_increasing_id()), "document-numbers")
+    return written(docs.withColumn("_text", code).join(numbers, ["doc_id", "_text"], "left").drop("_text"), "numbered-documents")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest document of each near-duplicate group, and one row of each id.
+    """Keep the smallest document of each near-duplicate group, and one of the rows that repeat an id and its text.
 
-    Rows without an id can't be told apart by it and stay.
+    Different texts under one id are compared like other documents. Rows
+    without an id can't be told apart by it and stay.
     """
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    left = docs.join(written(dropped, "near-duplicates"), "doc_id", "left_anti")
-    same_id = Window.partitionBy("doc_id").orderBy("text")
-    return left.withColumn("_row", F.row_number().over(same_id)).filter("_row = 1 OR doc_id IS NULL").select(docs.columns)
+    numbered = _numbered(docs)
+    groups = near_duplicates(numbered.select(F.col("_number").alias("doc_id"), "text"))
+    dropped = groups.filter("NOT kept").select(F.col("doc_id").alias("_number")).distinct()
+    left = numbered.join(written(dropped, "near-duplicates"), "_number", "left_anti")
+    same = Window.partitionBy("_number").orderBy("text")
+    return left.withColumn("_row", F.row_number().over(same)).filter("_row = 1 OR _number IS NULL").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

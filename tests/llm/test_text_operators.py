@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import boilerplate, byte_bpe, mixing, near_duplicates, quality, repeated_bytes, repeated_passages, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -144,6 +146,13 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert texts == {i: story if i < 8 else f"page {i - 10}" for i, _, _ in rows}
 
 
+def test_different_texts_under_one_id_stay(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [(1, a), (1, b), (1, b), (2, a + " more"), (3, "c"), (None, a), (None, a)]
+    left = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (1, b), (3, "c"), (None, a), (None, a)])
+
+
 def test_mix_meets_its_targets_and_reruns_agree(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["big"] * 5 + ["b", "c", None]), "w " * rng.randint(0, 60)) for i in range(3000)]
