@@ -39,6 +39,7 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 PIVOTS = 8
 SMALL_CELL = 64
+WIDTH = 1.6
 
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 _SALT = np.uint64(0x5851F42D4C957F2D)
@@ -47,7 +48,7 @@ _SALT = np.uint64(0x5851F42D4C957F2D)
 class Parts:
     """How sets of each size are dealt to parts, so that similar sets agree on one they both keep.
 
-    Sizes fall into classes. The smaller of two similar sets decides the
+    Sizes fall into classes, each up to ``WIDTH`` times as large as the last. The smaller of two similar sets decides the
     class; the larger one is at most one class above. If sets of a class can
     differ in k shingles, they are dealt to k + 1 + s parts: s + 1 parts are
     then equal, so each set may leave out its s smallest parts.
@@ -56,7 +57,7 @@ class Parts:
     def __init__(self, percent: int, largest: int) -> None:
         lows = [1]
         while lows[-1] <= largest:
-            lows.append(lows[-1] * 100 // percent + 1)
+            lows.append(max(lows[-1] * 100 // percent + 1, int(lows[-1] * WIDTH)))
         self.low = np.array(lows)
         small = self.low[1:] - 1
         most = small + small * 100 // percent
@@ -162,10 +163,9 @@ def _compare(percent: int):
     return run
 
 
-def _grouped(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """``cells`` (cell, node, weight) that still hold several groups, each set of documents once, with ``group`` and ``size``."""
-    group = components(links)
-    known = cells.join(group, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+def _open_cells(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """``cells`` that still hold several groups, each set of documents once, with ``group`` and ``size``."""
+    known = cells.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     known = written(known, "grouped-cells")
     code = F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("b")
     about = known.groupBy("cell").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"), *code)
@@ -173,33 +173,53 @@ def _grouped(cells: DataFrame, links: DataFrame) -> DataFrame:
     return written(known.join(chosen, "cell"), "open-cells")
 
 
-def _compare_directly(cells: DataFrame, sets: DataFrame, percent: int, small: int) -> DataFrame:
-    """All links between groups within each cell, in blocks of about ``small`` documents."""
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / small)).alias("block")
-    blocks = cells.join(sets, "node").groupBy("cell", block).agg(F.collect_list(F.struct("node", "group", "shingles")).alias("held"))
-    left, right = blocks.toDF("cell", "i", "left"), blocks.toDF("cell", "j", "right")
-    return left.join(right, "cell").filter("i <= j").mapInArrow(_compare(percent), "low long, high long").distinct()
+def _near(measured: DataFrame, percent: int) -> DataFrame:
+    linked = measured.filter((100 * F.col("common") >= percent * F.col("total")) & (F.col("node") != F.col("pivot")))
+    return linked.select(F.col("pivot").alias("low"), F.col("node").alias("high"))
+
 
+def _links_in_small(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between groups in cells of bounded size; each pair is measured once, however many cells it shares."""
+    other = cells.select("cell", F.col("node").alias("pivot"), F.col("group").alias("other"), F.col("n").alias("m"))
+    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return _near(_distances(cells.join(other, "cell").filter((F.col("group") < F.col("other")) & fits).select("node", "pivot"), sets), percent)
 
-def _linked(measured: DataFrame, percent: int) -> DataFrame:
-    near = measured.filter((100 * F.col("common") >= percent * F.col("total")) & (F.col("node") != F.col("pivot")))
-    return near.select(F.col("pivot").alias("low"), F.col("node").alias("high")).distinct()
 
+def _links_in_large(cells: DataFrame, sets: DataFrame, percent: int, small: int) -> DataFrame:
+    """All links between groups in cells of any size, in blocks of about ``small`` documents."""
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / small)).alias("block")
+    held = F.collect_list(F.struct("node", "group", "shingles")).alias("held")
+    blocks = written(cells.join(sets, "node").groupBy("cell", block).agg(held), "cell-blocks")
+    both = blocks.toDF("cell", "i", "left").join(blocks.toDF("cell", "j", "right"), "cell").filter("i <= j")
+    return both.mapInArrow(_compare(percent), "low long, high long").distinct()
 
-def _cut(cells: DataFrame, sets: DataFrame, percent: int, pivots: int) -> tuple[DataFrame, DataFrame]:
-    """(links to pivots, new cells) of ``cells``; the pivots are central documents of the largest groups."""
+
+def _central(cells: DataFrame, pivots: int) -> DataFrame:
+    """(cell, pivot): the most central document of each of the largest groups."""
     groups = cells.groupBy("cell", "group").agg(F.count("*").alias("n"), F.max(F.struct("weight", "node")).alias("central"))
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("n"), F.desc("central")))
-    chosen = groups.withColumn("rank", rank).filter(F.col("rank") <= pivots).select("cell", F.col("central.node").alias("pivot"))
+    return groups.withColumn("rank", rank).filter(F.col("rank") <= pivots).select("cell", F.col("central.node").alias("pivot"))
+
+
+def _cut(cells: DataFrame, chosen: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(links to the pivots, new cells) of ``cells``, whose pivots are in ``chosen`` (cell, pivot).
+
+    Within the cell of a pivot, documents are dealt once more by their
+    distance from it, in rings 2r wide with a margin of r. A pivot has met
+    its whole cell and needs no new one.
+    """
     pairs = written(cells.join(chosen, "cell"), "pivot-pairs")
     measured = written(_distances(pairs.select("node", "pivot"), sets), "pivot-distances")
-    away = 1 - F.col("common") / F.col("total")
-    placed = pairs.join(measured.select("node", "pivot", away.alias("away")), ["node", "pivot"])
-    home = placed.groupBy("cell", "node").agg(F.min("away").alias("home"))
-    # A little more than 2r, so that rounding loses no one.
-    inside = placed.join(home, ["cell", "node"]).filter(F.col("away") <= F.col("home") + 2 * (100 - percent) / 100 + 1e-9)
-    new = inside.select(F.xxhash64("cell", "pivot").alias("cell"), "node", "weight", F.col("size").alias("was"))
-    return _linked(measured, percent), written(new, "cells")
+    # A little more than r, so that rounding loses no one.
+    reach = (100 - percent) / 100 + 1e-9
+    placed = pairs.join(measured.select("node", "pivot", (1 - F.col("common") / F.col("total")).alias("away")), ["node", "pivot"])
+    home = placed.groupBy("cell", "node").agg(F.min("away").alias("home")).filter("home > 0")
+    inside = placed.join(home, ["cell", "node"]).filter(F.col("away") <= F.col("home") + 2 * reach)
+    ring = F.floor(F.col("away") / (2 * reach))
+    rings = F.when(F.col("away") - ring * 2 * reach <= reach, F.array(ring, ring - 1)).otherwise(F.array(ring))
+    dealt = inside.withColumn("ring", F.explode(rings)).filter("ring >= 0")
+    new = dealt.select(F.xxhash64("cell", "pivot", "ring").alias("cell"), "node", "n", "weight", F.col("size").alias("was"))
+    return _near(measured, percent), written(new, "cells")
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, pivots: int = PIVOTS, small: int = SMALL_CELL) -> DataFrame:
@@ -221,30 +241,30 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     signed = written(known.mapInArrow(_sign(words, percent), _SIGNED), "part-keys")
     # Documents with equal sets are one node from here on.
     alike = signed.groupBy("set_a", "set_b")
-    nodes = written(alike.agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys")), "distinct-sets")
-    copies = signed.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"]).filter("node <> doc_id")
+    nodes = alike.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+    copies = signed.join(alike.agg(F.min("doc_id").alias("node")), ["set_a", "set_b"]).filter("node <> doc_id")
 
-    members = nodes.select(F.explode("keys").alias("cell"), "node").distinct()
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size")).filter("size > 1")
-    met = written(members.join(sizes, "cell"), "shared-parts")
+    # Documents that agree on a part form a region. A set has many parts, so even a very common one is a small share of the rows.
+    regions = nodes.select(F.explode("keys").alias("cell"), "node", "n").withColumn("size", F.count("*").over(Window.partitionBy("cell")))
+    met = written(regions.filter("size > 1").distinct(), "shared-parts")
     weights = met.groupBy("node").agg(F.sum("size").alias("weight"))
-    cells = written(met.select("cell", "node").join(weights, "node"), "regions")
+    cells = written(met.join(weights, "node"), "regions")
     sets = written(sets_of(known, weights.select(F.col("node").alias("doc_id")), words), "shingle-sets")
 
     # The first pivot of a region is its most central document: copies link with the text they come from.
     centres = cells.groupBy("cell").agg(F.max(F.struct("weight", "node")).alias("c")).select("cell", F.col("c.node").alias("pivot"))
-    pairs = cells.join(centres, "cell").filter("node <> pivot").select("node", "pivot")
-    links = written(_linked(_distances(pairs, sets), percent), "links")
-    cells = cells.withColumn("was", F.lit(None).cast("long"))
+    found, cells = _cut(cells, centres, sets, percent)
+    links = written(found, "links")
     while True:
-        left = _grouped(cells, links)
+        left = _open_cells(cells, links)
+        few, even = F.col("size") <= small, 2 * F.col("size") > F.col("was")
+        found = _links_in_small(left.filter(few), sets, percent).union(_links_in_large(left.filter(~few & even), sets, percent, small))
+        links = written(links.union(found), "links")
         # Cutting goes on while it at least halves a cell.
-        direct = (F.col("size") <= small) | F.coalesce(2 * F.col("size") > F.col("was"), F.lit(False))
-        links = written(links.union(_compare_directly(left.filter(direct), sets, percent, small)), "links")
-        large = left.filter(~direct)
+        large = left.filter(~few & ~even).drop("was")
         if large.isEmpty():
             break
-        found, cells = _cut(large, sets, percent, pivots)
+        found, cells = _cut(large, _central(large, pivots), sets, percent)
         links = written(links.union(found), "links")
 
     counts = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
