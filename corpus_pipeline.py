@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.boilerplate import drop_boilerplate
@@ -27,25 +27,34 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return keep_good(docs)
 
 
+def _whole(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, with each row as a whole in ``row``, where no other column can clash with it."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that much of their source repeats; ``n_chars`` follows the text."""
-    cleaned = drop_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = drop_boilerplate(_whole(docs, "source", "text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast("long"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_number``, which tells different texts apart and follows the order of the ids.
+    """``docs`` as number, text and row; the number tells different texts apart and follows the order of the ids.
 
     It is the id itself, unless some id has several texts. Rows without an id
     have no number.
     """
+    rows = _whole(docs, "doc_id", "text")
     code = F.xxhash64("text")
-    known = docs.filter("doc_id IS NOT NULL").select("doc_id", code.alias("_text"))
-    if known.groupBy("doc_id").agg(F.min("_text").alias("a"), F.max("_text").alias("b")).filter("a < b").isEmpty():
-        return docs.withColumn("_number", F.col("doc_id"))
-    ordered = known.distinct().repartitionByRange("doc_id", "_text").sortWithinPartitions("doc_id", "_text")
-    numbers = written(ordered.withColumn("_number", F.monotonically_increasing_id()), "document-numbers")
-    return written(docs.withColumn("_text", code).join(numbers, ["doc_id", "_text"], "left").drop("_text"), "numbered-documents")
+    known = docs.filter("doc_id IS NOT NULL").select("doc_id", code.alias("code"))
+    if known.groupBy("doc_id").agg(F.min("code").alias("a"), F.max("code").alias("b")).filter("a < b").isEmpty():
+        return rows.withColumnRenamed("doc_id", "number")
+    ordered = known.distinct().repartitionByRange("doc_id", "code").sortWithinPartitions("doc_id", "code")
+    numbers = written(ordered.withColumn("number", F.monotonically_increasing_id()), "document-numbers")
+    return written(rows.withColumn("code", code).join(numbers, ["doc_id", "code"], "left").select("number", "text", "row"), "numbered-documents")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,11 +64,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     without an id can't be told apart by it and stay.
     """
     numbered = _numbered(docs)
-    groups = near_duplicates(numbered.select(F.col("_number").alias("doc_id"), "text"))
-    dropped = groups.filter("NOT kept").select(F.col("doc_id").alias("_number")).distinct()
-    left = numbered.join(written(dropped, "near-duplicates"), "_number", "left_anti")
-    same = Window.partitionBy("_number").orderBy("text")
-    return left.withColumn("_row", F.row_number().over(same)).filter("_row = 1 OR _number IS NULL").select(docs.columns)
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "text"))
+    dropped = groups.filter("NOT kept").select(F.col("doc_id").alias("number")).distinct()
+    left = numbered.join(written(dropped, "near-duplicates"), "number", "left_anti").select("number", "row")
+    # Only rows whose number occurs again are brought together.
+    repeated = written(left.groupBy("number").count().filter("number IS NOT NULL AND count > 1").select("number"), "repeated-documents")
+    again = left.join(repeated, "number", "left_semi").groupBy("number").agg(F.first("row").alias("row"))
+    return left.join(repeated, "number", "left_anti").unionByName(again).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -67,9 +78,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     Rows that share an id, or have none, get the same number of copies.
     """
-    copies = mix_documents(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(copies.filter("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    copies = mix_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    joined = _whole(docs, "doc_id").join(copies.filter("copies > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
