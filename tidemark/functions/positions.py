@@ -32,3 +32,21 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
     return joined.withColumn(name, (F.col("_before") + index + 1).cast("bigint")).drop(
         "_row_id", "_part", "_before"
     )
+
+
+def totals_before(df: DataFrame, groups: list[str], order: str, values: list[str]) -> DataFrame:
+    """Add ``<value>_before``: the sum of each value over the rows of the same group with a smaller ``order``.
+
+    ``order`` is unique within a group. A window over a whole group would run
+    in one task; here each sorted partition adds up its own rows, and one row
+    per group and partition tells what lies before it.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*groups, order).withColumn("_part", F.shiftright(F.monotonically_increasing_id(), _INDEX_BITS)).checkpoint(eager=True)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ordered.groupBy(*groups, "_part").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = sums.select(*groups, "_part", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}_offset") for v in values])
+    within = Window.partitionBy(*groups, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = ordered.join(F.broadcast(offsets), [*groups, "_part"])
+    before = {f"{v}_before": F.col(f"_{v}_offset") + F.coalesce(F.sum(v).over(within), F.lit(0)) for v in values}
+    return joined.withColumns(before).drop("_part", *[f"_{v}_offset" for v in values])

@@ -130,9 +130,10 @@ def rsi(bars: DataFrame, windows: Iterable[int]) -> DataFrame:
 def volume_confirm(bars: DataFrame, n: int = 5) -> DataFrame:
     """True when volume is above the mean of the last ``n`` volumes (current included).
 
-    The n-bar volume sum is exact: running sums of whole numbers.
+    The n-bar volume sum is exact: running sums of whole numbers, as decimals,
+    since a few very large volumes would leave the range of a long.
     """
-    staged = _with_running(_with_index(bars), "volume", "_v")
+    staged = _with_running(_with_index(bars), F.col("volume").cast("decimal(20,0)"), "_v")
     mean = _window_from_running("_v_sum", "_v_cnt", n) / n
     out = staged.withColumn("volume_confirm", F.coalesce(F.col("volume") > mean, F.lit(False)))
     return out.drop("_v_sum", "_v_cnt")

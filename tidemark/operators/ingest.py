@@ -171,7 +171,7 @@ def key_arrivals(parsed: DataFrame) -> DataFrame:
 def merge_arrivals(parts: DataFrame) -> DataFrame:
     """``key_arrivals`` of a whole feed from those of its parts, however it was cut."""
     return parts.groupBy("accepted", "symbol", "date").agg(
-        F.sum("n_messages").alias("n_messages"), F.min_by("first", "arrival").alias("first")
+        F.sum("n_messages").alias("n_messages"), F.min("arrival").alias("arrival"), F.min_by("first", "arrival").alias("first")
     )
 
 

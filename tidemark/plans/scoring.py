@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import BENCHMARK_SYMBOL, HORIZON_NAMES, LABEL_DAYS, STORED_FLAG_THRESHOLD, TRAIN_END, TRAIN_START
+from tidemark.functions.columns import series_window
 from tidemark.operators import backtest as bt
 from tidemark.operators import model as ml
 from tidemark.operators.buckets import buy_flag
@@ -26,6 +27,8 @@ from tidemark.sources.exports import export_benchmark_csv, export_signals_csv
 def labelled_panel(stock: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
     """Indicators, benchmark close, forward and benchmark returns and labels per universe bar.
 
+    ``label_date_h`` is the date of the bar h positions later, from which on the label is known.
+
     The benchmark close is joined first (a broadcast of one series) so that
     the return windows and the indicator windows run on one shuffle and sort
     by symbol; after the grouped EMA pass nothing needs the series order again.
@@ -34,7 +37,8 @@ def labelled_panel(stock: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataF
     staged = attach_benchmark(universe, benchmark_bars(stock, ("close_price",), benchmark=benchmark))
     days = tuple(LABEL_DAYS.values())
     staged = benchmark_forward_return(forward_return(staged, days), days)
-    returns = ["spy_close", *[f"forward_return_{h}" for h in days], *[f"spy_return_{h}" for h in days]]
+    staged = staged.withColumns({f"label_date_{h}": F.lead("date", h).over(series_window()) for h in days})
+    returns = ["spy_close", *[f"{c}_{h}" for c in ("forward_return", "spy_return", "label_date") for h in days]]
     return ml.add_labels(compute_indicators(staged, carry=returns))
 
 

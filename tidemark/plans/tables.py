@@ -24,8 +24,9 @@ from tidemark.operators import ingest as ing
 from tidemark.operators import model as ml
 from tidemark.operators import reconcile
 from tidemark.operators import returns as rt
+from tidemark.operators import scorecard
 from tidemark.operators import serving as srv
-from tidemark.plans import daily, producers, reports, scoring
+from tidemark.plans import daily, producers, reports, scoring, walk_forward
 from tidemark.session import run_folder, table_path
 from tidemark.sources import bar_table as bt_src
 from tidemark.sources import exports, feed, vendor
@@ -294,6 +295,18 @@ def score_drift(spark: SparkSession, tables: str) -> DataFrame:
     return reports.score_drift(_stock(spark, tables)).select("horizon", "month", "n_scored", "avg_prob", "buy_share")
 
 
+def model_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    """Hit rates and AUC of the stored scores per horizon and year."""
+    days = tuple(LABEL_DAYS.values())
+    panel = rt.forward_return(_with_benchmark(spark, tables, ("close_price", *bt_src.PROB_COLUMNS)), days)
+    return scorecard.model_scorecard(rt.benchmark_forward_return(panel, days))
+
+
+def walk_forward_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Yearly refits on what was known before, judged by the year that followed."""
+    return walk_forward.walk_forward_backtest(spark, _stock(spark, tables), run_folder(spark, "walk_forward"))
+
+
 # Serving ------------------------------------------------------------------
 
 
@@ -386,6 +399,12 @@ def curve_comparison(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def portfolio_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily value of each day's top-scored stocks, beside the benchmark."""
+    stock = _stock(spark, tables)
+    return scorecard.portfolio_backtest(bt_src.universe_bars(stock, ("close_price", *bt_src.PROB_COLUMNS)), bt_src.benchmark_bars(stock))
+
+
 # Vendor sources and producers ---------------------------------------------
 
 
