@@ -30,15 +30,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import wordscan
 from tidemark.llm.components import components
-from tidemark.llm.near_duplicates import common_counts, shingle_sets
+from tidemark.llm.near_duplicates import common_counts
 from tidemark.llm.scratch import written
-from tidemark.llm.shingles import sets_of
+from tidemark.llm.shingles import sets_of, shingle_sets
 from tidemark.session import table_path
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 PIVOTS = 8
-SMALL_CELL = 64
+SMALL_CELL = 256
 WIDTH = 1.6
 
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
