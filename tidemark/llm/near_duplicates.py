@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import wordscan
 from tidemark.llm.components import components
 from tidemark.llm.scratch import written
+from tidemark.llm.shingles import sets_of, shingle_sets
 from tidemark.session import table_path
 
 PLACES, CHUNK, BITS = 32, 4, 16
@@ -40,20 +41,6 @@ _FACTORS = _random.integers(0, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2)
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text, A-Z lower-cased; a shorter text is one shingle."""
-    found = wordscan.scan(data, offsets, lower=True)
-    hasher = wordscan.SpanHasher(found.codes)
-    shingles = hasher.each(words)
-    sets = []
-    for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True):
-        if b - a >= words:
-            sets.append(np.unique(shingles[a : b - words + 1]))
-        else:
-            sets.append(hasher(np.array([a]), np.array([b])) if b > a else shingles[:0])
-    return sets
-
-
 def signature_keys(sets: list[np.ndarray]) -> np.ndarray:
     """32 keys per set (none may be empty): chunk, left-out place and the other three values."""
     joined = np.concatenate(sets)
@@ -95,15 +82,6 @@ def _sign(words: int):
     return run
 
 
-def _pack_sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in wordscan.blocks(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(data, offsets, words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["node", "shingles"])
-
-    return run
-
-
 def _similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return 100 * common >= percent * (a + b - common)
 
@@ -205,9 +183,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     def fits(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    # One pass over the texts gives the full sets of all candidates.
+    # One more pass over the texts gives the full sets of all candidates.
     candidates = met.select(F.col("node").alias("doc_id")).distinct()
-    sets = written(known.join(candidates, "doc_id").mapInArrow(_pack_sets(words), "node long, shingles binary"), "shingle-sets")
+    sets = written(sets_of(known, candidates, words), "shingle-sets")
     pairs = met.filter("node <> centre").filter(fits("n", "centre_n")).select(F.col("centre").alias("low"), F.col("node").alias("high")).distinct()
     low, high = sets.toDF("low", "low_set"), sets.toDF("high", "high_set")
     near = written(pairs.join(high, "high").join(low, "low").mapInArrow(_confirm(percent), "low long, high long").distinct(), "confirmed-pairs")

@@ -1,14 +1,28 @@
-"""Shingle sets of chosen documents, without sending whole texts through a shuffle."""
+"""Word shingles of texts, and the shingle sets of chosen documents."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm import wordscan
-from tidemark.llm.near_duplicates import shingle_sets
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
+    """Sorted distinct shingle hashes of each text, A-Z lower-cased; a shorter text is one shingle."""
+    found = wordscan.scan(data, offsets, lower=True)
+    hasher = wordscan.SpanHasher(found.codes)
+    shingles = hasher.each(words)
+    sets = []
+    for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True):
+        if b - a >= words:
+            sets.append(np.unique(shingles[a : b - words + 1]))
+        else:
+            sets.append(hasher(np.array([a]), np.array([b])) if b > a else shingles[:0])
+    return sets
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
