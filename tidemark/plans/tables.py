@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import BENCHMARK_SYMBOL, FEATURES, HORIZON_NAMES, LABEL_DAYS, MA_SPANS, MACD_PARAMS
+from tidemark.config import BENCHMARK_SYMBOL, EVAL_START, FEATURES, HORIZON_NAMES, LABEL_DAYS, MA_SPANS, MACD_PARAMS
 from tidemark.config import MOMENTUM_LAGS, REPORT_MAX_DAYS, RSI_WINDOWS, VOLATILITY_WINDOWS
 from tidemark.operators import backtest as bt
 from tidemark.operators import bars as ops
 from tidemark.operators import buckets as bk
+from tidemark.operators import curve_history as history
 from tidemark.operators import indicators as ind
 from tidemark.operators import ingest as ing
 from tidemark.operators import model as ml
@@ -399,6 +400,16 @@ def curve_comparison(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def curve_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Bucket curves as they stood at the end of each month, from stored sums."""
+    bars = _universe(spark, tables, ("close_price", *bt_src.PROB_COLUMNS)).where(F.col("date") >= F.lit(EVAL_START).cast("date"))
+    for h in REPORT_MAX_DAYS:
+        bars = bk.bucket_fixed(bars, f"buy_prob_ml_{h}", f"bucket_{h}")
+    path = f"{run_folder(spark, 'curve_history')}/sums"
+    history.add_to_history(spark, path, bars, [(h, f"bucket_{h}", days) for h, days in REPORT_MAX_DAYS.items()], "first")
+    return history.curves_by_month(spark, path, bars.select(F.trunc("date", "month").alias("month")))
+
+
 def portfolio_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Daily value of each day's top-scored stocks, beside the benchmark."""
     stock = _stock(spark, tables)
