@@ -27,7 +27,7 @@ from tidemark.operators import reconcile
 from tidemark.operators import returns as rt
 from tidemark.operators import scorecard
 from tidemark.operators import serving as srv
-from tidemark.plans import daily, producers, reports, scoring, walk_forward
+from tidemark.plans import daily, producers, reports, score_store, scoring, walk_forward
 from tidemark.session import run_folder, table_path
 from tidemark.sources import bar_table as bt_src
 from tidemark.sources import exports, feed, vendor
@@ -277,6 +277,18 @@ def score_all_horizons(spark: SparkSession, tables: str) -> DataFrame:
     return job.table.select(*SCORE_RESULT_COLUMNS)
 
 
+def score_new_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Save models, ingest the feed, then score only the bars without a score, with the saved models."""
+    run = run_folder(spark, "score_new_bars")
+    stock = _stock(spark, tables)
+    score_store.save_models(spark, _panel(spark, tables, run), f"{run}/models")
+    store = score_store.ScoreStore(f"{run}/scores")
+    store.create(stock)
+    table = _new_table(spark, tables)
+    _ingest_run(spark, tables, table, "ingest_before_scoring")
+    return score_store.score_new_bars(spark, table.read(spark), score_store.load_models(spark, f"{run}/models"), store, "daily")
+
+
 def scoring_rerun_idempotent(spark: SparkSession, tables: str) -> DataFrame:
     first = scoring.score_all_horizons(spark, _stock(spark, tables), run_folder(spark, "scoring_first"))
     second = scoring.score_all_horizons(spark, first.table, run_folder(spark, "scoring_second"))
