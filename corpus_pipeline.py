@@ -17,6 +17,7 @@ from tidemark.llm.boilerplate import drop_boilerplate
 from tidemark.llm.byte_bpe import RANK_FILE, decode_ids, encode_texts
 from tidemark.llm.mixing import mix_documents
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.packing import pack_texts, unpack_texts
 from tidemark.llm.quality import keep_good
 from tidemark.llm.scratch import written
 from tidemark.session import table_path
@@ -79,8 +80,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Rows that share an id, or have none, get the same number of copies.
     """
     copies = mix_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    joined = _whole(docs, "doc_id").join(copies.filter("copies > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    packed = pack_texts(docs.select("doc_id", "text", others))
+    joined = packed.join(copies.filter("copies > 0"), F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "row", "copies")
+    repeated = unpack_texts(joined).select("text", "row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

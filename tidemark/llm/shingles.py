@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.llm import wordscan
+from tidemark.llm.packing import pack_texts, unpacked
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -25,21 +26,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     return sets
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [x.as_py().encode() for x in batch.column("text")]
-        columns = [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array([pa.compress(x, "zstd", asbytes=True) for x in texts], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "packed"])
-
-
 def _sets(words: int):
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                texts = [pa.decompress(p.as_buffer(), n.as_py(), "zstd", asbytes=True) for p, n in zip(rows.column("packed"), rows.column("size"), strict=True)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(texts, pa.large_binary())], ["doc_id", "text"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in wordscan.blocks(unpacked(batches)):
             sets = pa.array([s.tobytes() for s in shingle_sets(data, offsets, words)], pa.binary())
@@ -51,7 +38,6 @@ def _sets(words: int):
 def sets_of(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     """(node, shingles) of the documents whose id is in ``chosen`` (doc_id): sorted 64-bit hashes, packed.
 
-    ``docs`` has no null id or text. Texts travel compressed.
+    ``docs`` has no null id. Texts travel compressed.
     """
-    packed = docs.select("doc_id", "text").mapInArrow(_pack, "doc_id long, size long, packed binary")
-    return packed.join(chosen, "doc_id").mapInArrow(_sets(words), "node long, shingles binary")
+    return pack_texts(docs.select("doc_id", "text")).join(chosen, "doc_id").mapInArrow(_sets(words), "node long, shingles binary")
