@@ -194,6 +194,15 @@ def ema_macd(
     return bars.groupBy("symbol").applyInPandas(_ema_kernel(spans, macd), T.StructType(fields))
 
 
+def window_columns(bars: DataFrame, spec: IndicatorSpec) -> DataFrame:
+    """``bars`` with all indicators that look back over a fixed number of bars."""
+    staged = sma(bars, spec.sma_spans)
+    staged = momentum(staged, spec.momentum_lags)
+    staged = volatility(staged, spec.volatility_windows)
+    staged = rsi(staged, spec.rsi_windows)
+    return volume_confirm(staged)
+
+
 def compute_indicators(
     bars: DataFrame, spec: IndicatorSpec | None = None, carry: Iterable[str] = ()
 ) -> DataFrame:
@@ -207,12 +216,7 @@ def compute_indicators(
     """
     spec = spec or IndicatorSpec()
     carry = [c for c in carry if c not in ("symbol", "date", "close_price", "volume")]
-    staged = bars.select("symbol", "date", "close_price", "volume", *carry)
-    staged = sma(staged, spec.sma_spans)
-    staged = momentum(staged, spec.momentum_lags)
-    staged = volatility(staged, spec.volatility_windows)
-    staged = rsi(staged, spec.rsi_windows)
-    staged = volume_confirm(staged)
+    staged = window_columns(bars.select("symbol", "date", "close_price", "volume", *carry), spec)
     staged = ema_macd(staged, spec.ema_spans, spec.macd)
     staged = rule_columns(staged)
     return staged.select(*indicator_panel_columns(spec), *carry)

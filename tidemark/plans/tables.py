@@ -27,10 +27,11 @@ from tidemark.operators import reconcile
 from tidemark.operators import returns as rt
 from tidemark.operators import scorecard
 from tidemark.operators import serving as srv
-from tidemark.plans import daily, producers, reports, score_store, scoring, walk_forward
+from tidemark.plans import daily, indicator_store, producers, reports, score_store, scoring, walk_forward
 from tidemark.session import run_folder, table_path
 from tidemark.sources import bar_table as bt_src
 from tidemark.sources import exports, feed, vendor
+from tidemark.sources.symbol_store import SymbolStore
 from tidemark.streaming import ingest as stream
 
 ALL_MOMENTUM = tuple(p for h in HORIZON_NAMES for p in MOMENTUM_LAGS[h])
@@ -561,6 +562,27 @@ def ingest_replay_idempotent(spark: SparkSession, tables: str) -> DataFrame:
     return stream.appended_bars(spark, table, replay)
 
 
+def store_bars_by_symbol(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the bars symbol by symbol, add those of an ingest and read the store."""
+    run = run_folder(spark, "bars_by_symbol")
+    name = run.rsplit("/", 1)[-1].replace("-", "_")
+    store = SymbolStore(name, f"{run}/bars", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store.add(spark, bt_src.scan_bars(_stock(spark, tables)))
+    table = _new_table(spark, tables)
+    _ingest_run(spark, tables, table, "ingest_into_symbol_store")
+    store.add(spark, stream.appended_bars(spark, table))
+    return store.read(spark)
+
+
+def extend_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the indicator panel, ingest the feed and write only the panel rows that this adds or changes."""
+    store = indicator_store.IndicatorStore(f"{run_folder(spark, 'extend_indicators')}/panel")
+    store.create(spark, _series(spark, tables))
+    table = _new_table(spark, tables)
+    _ingest_run(spark, tables, table, "ingest_before_extending")
+    return store.extend(spark, stream.appended_bars(spark, table).where(F.col("symbol") != BENCHMARK_SYMBOL))
+
+
 # Across sources -----------------------------------------------------------
 
 
