@@ -23,7 +23,7 @@ from tidemark.operators import curve_history as history
 from tidemark.operators import indicators as ind
 from tidemark.operators import ingest as ing
 from tidemark.operators import model as ml
-from tidemark.operators import reconcile
+from tidemark.operators import reconcile, research
 from tidemark.operators import returns as rt
 from tidemark.operators import scorecard
 from tidemark.operators import serving as srv
@@ -429,6 +429,26 @@ def portfolio_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return scorecard.portfolio_backtest(bt_src.universe_bars(stock, ("close_price", *bt_src.PROB_COLUMNS)), bt_src.benchmark_bars(stock))
 
 
+# Research -----------------------------------------------------------------
+
+
+def rank_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each model feature orders a day's stocks by what they earn next."""
+    return research.rank_indicators(scoring.labelled_panel(_stock(spark, tables)))
+
+
+def best_holding_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """The holding period that beat the average stock most in 2024 per bucket, and its return since."""
+    return research.best_holding_periods(_universe(spark, tables, ("close_price", *bt_src.PROB_COLUMNS)))
+
+
+def calibrate_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored scores since 2025 as chances of beating the benchmark, learned from 2024."""
+    days = tuple(LABEL_DAYS.values())
+    panel = rt.forward_return(_with_benchmark(spark, tables, ("close_price", *bt_src.PROB_COLUMNS)), days)
+    return research.calibrate_scores(rt.benchmark_forward_return(panel, days), run_folder(spark, "calibration"))
+
+
 # Vendor sources and producers ---------------------------------------------
 
 
