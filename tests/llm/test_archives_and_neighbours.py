@@ -35,6 +35,14 @@ def test_reader_goes_on_after_damage():
     assert _ids(packed[0] + broken + packed[2])[::2] == ["<urn:a>", "<urn:c>"]
 
 
+def test_members_of_any_length_are_read():
+    bodies = [np.random.default_rng(i).bytes(n) for i, n in enumerate((0, 1, warc.STEP - 300, warc.STEP, 3 * warc.STEP + 7))]
+    members = [gzip.compress(_record(str(i), body)) for i, body in enumerate(bodies)]
+    found = list(warc.salvage(b"".join(members)))
+    assert [f[4] for f in found] == bodies and [f[1] - f[0] for f in found] == [len(m) for m in members]
+    assert _ids(members[1] + members[4][:-3]) == ["<urn:1>", "gzip member is cut off"]
+
+
 def test_pages_come_back_from_their_archive(spark, tmp_path):
     rows = [(1, "u\r\nx", "same"), (3, None, "same"), (2, "v", "WARC/1.1\r\n\r\nfake é"), (4, "w", None), (5, "w", ""), (None, "n", "same"), (3, None, "same")]
     path = str(tmp_path / "archive")

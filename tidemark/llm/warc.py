@@ -28,10 +28,12 @@ from tidemark.llm.scratch import written
 from tidemark.session import run_folder, table_path
 
 RECORDS_PER_FILE = 4_000
+STEP = 16 << 10
 BREAK = "\r\n"
 _VERSION = b"WARC/1."
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _GZIP = b"\x1f\x8b\x08"
+_START = re.compile(b"|".join(re.escape(start) for start in (_VERSION, _GZIP)))
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "file string, start long, end long, gap string, record_type string, record_id string, refers_to string, "
@@ -131,12 +133,16 @@ def _parse(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | str:
 
 def _member(data: bytes, at: int) -> tuple[int, bytes] | str:
     """(end, content) of the gzip member at ``at``, or why there is none."""
-    reader = zlib.decompressobj(31)
-    try:
-        content = reader.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return "gzip member is damaged"
-    return (len(data) - len(reader.unused_data), content) if reader.eof else "gzip member is cut off"
+    reader, content, rest = zlib.decompressobj(31), [], memoryview(data)
+    # Small steps: the reader copies what it is given beyond the member's end.
+    for end in range(at + STEP, len(data) + STEP, STEP):
+        try:
+            content.append(reader.decompress(rest[end - STEP : end]))
+        except zlib.error:
+            return "gzip member is damaged"
+        if reader.eof:
+            return min(end, len(data)) - len(reader.unused_data), b"".join(content)
+    return "gzip member is cut off"
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
@@ -163,8 +169,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
         if isinstance(end, str):
             if lost < 0:
                 lost, reason = at, end
-            following = [p for p in (data.find(_VERSION, at + 1), data.find(_GZIP, at + 1)) if p > 0]
-            at = min(following, default=len(data))
+            following = _START.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if lost >= 0:
             yield lost, at, reason, {}, b""
