@@ -32,6 +32,7 @@ from tidemark.session import run_folder, table_path
 from tidemark.sources import bar_table as bt_src
 from tidemark.sources import exports, feed, vendor
 from tidemark.sources.symbol_store import SymbolStore
+from tidemark.streaming import alerts
 from tidemark.streaming import ingest as stream
 
 ALL_MOMENTUM = tuple(p for h in HORIZON_NAMES for p in MOMENTUM_LAGS[h])
@@ -565,6 +566,14 @@ def ingest_bar_stream(spark: SparkSession, tables: str) -> DataFrame:
     return stream.appended_bars(spark, table, run)
 
 
+def buy_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the feed and list the appended bars at which a stock's rule turned to buy."""
+    run_path = run_folder(spark, "buy_alerts")
+    src = stream.read_bar_stream(spark, tables, options={"pathGlobFilter": "bar_feed.parquet"})
+    found = alerts.watch_bar_stream(spark, src, _new_table(spark, tables), run_path.rsplit("/", 1)[-1], run_path)
+    return found.select("symbol", "date", "close_price", "volume")
+
+
 def stream_ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The stream's own counts of one ingest run over all its micro-batches."""
     table = _new_table(spark, tables)
