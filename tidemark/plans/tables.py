@@ -623,13 +623,13 @@ def compare_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def restate_bars(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingest the feed, correct the table by each day's last message and list the changed rows."""
+    """Ingest the feed, write the rows that each day's last message corrects, and list them."""
     table = _new_table(spark, tables)
     _ingest_run(spark, tables, table, "ingest_before_restating")
     restated = reconcile.restate_bars(table.read(spark), ing.parse_bar_messages(_feed(spark, tables)))
-    path = f"{run_folder(spark, 'restate_bars')}/stock_data"
-    restated.write.parquet(path)
-    changed = spark.read.schema(restated.schema).parquet(path).where("changed")
+    path = f"{run_folder(spark, 'restate_bars')}/corrections"
+    restated.where("changed").write.parquet(path)
+    changed = spark.read.schema(restated.schema).parquet(path)
     return changed.select("symbol", F.to_date("date").alias("date"), *reconcile.RESTATED_COLUMNS, "old_close")
 
 
