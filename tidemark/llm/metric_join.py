@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from tidemark.llm import wordscan
 from tidemark.llm.components import components
 from tidemark.llm.near_duplicates import common_counts
+from tidemark.llm.packing import pack_texts, unpacked
 from tidemark.llm.scratch import written
-from tidemark.llm.shingles import sets_of, shingle_sets
+from tidemark.llm.shingles import shingle_sets
 from tidemark.session import table_path
 
 SHINGLE_WORDS = 4
@@ -40,6 +41,7 @@ SIMILAR_PERCENT = 85
 PIVOTS = 8
 SMALL_CELL = 256
 WIDTH = 1.6
+_ROWS = 256
 
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 _SALT = np.uint64(0x5851F42D4C957F2D)
@@ -124,36 +126,48 @@ def _sign(words: int, percent: int):
     return run
 
 
-def _read(packed: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), dtype=np.uint64)
+def _sets(packed: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each packed text."""
+    for _, data, offsets in wordscan.blocks(unpacked([pa.RecordBatch.from_arrays([packed], ["text"])])):
+        yield from shingle_sets(data, offsets, words)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of common and of all shingles of two sets."""
-    for batch in batches:
-        common, total = [], []
-        for a, b in zip(batch.column("node_set"), batch.column("pivot_set"), strict=True):
-            both = np.sort(np.concatenate([_read(a), _read(b)]), kind="stable")
-            common.append(int(np.count_nonzero(both[1:] == both[:-1])))
-            total.append(len(both) - common[-1])
-        columns = [batch.column("node"), batch.column("pivot"), pa.array(common, pa.int64()), pa.array(total, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "pivot", "common", "total"])
+def _measure(words: int):
+    """Add the number of common and of all shingles of two texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(at, _ROWS)
+                # Rows come pivot by pivot, so few pivots have to be read.
+                pivots = rows.column("pivot_text").dictionary_encode()
+                known = list(_sets(pivots.dictionary, words))
+                common, total = [], []
+                for a, b in zip(_sets(rows.column("node_text"), words), pivots.indices.to_pylist(), strict=True):
+                    both = np.sort(np.concatenate([a, known[b]]), kind="stable")
+                    common.append(int(np.count_nonzero(both[1:] == both[:-1])))
+                    total.append(len(both) - common[-1])
+                columns = [rows.column("node"), rows.column("pivot"), pa.array(common, pa.int64()), pa.array(total, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "pivot", "common", "total"])
+
+    return run
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _distances(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Measured ``pairs`` (node, pivot)."""
-    joined = pairs.distinct().join(sets.toDF("node", "node_set"), "node").join(sets.toDF("pivot", "pivot_set"), "pivot")
-    return joined.mapInArrow(_measure, "node long, pivot long, common long, total long")
+    pairs = written(pairs.distinct(), "pairs")
+    joined = pairs.join(texts.toDF("node", "node_text"), "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
+    return joined.mapInArrow(_measure(words), "node long, pivot long, common long, total long")
 
 
-def _compare(percent: int):
+def _compare(percent: int, words: int):
     """Links between documents of two blocks that are in different groups."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in zip(batch.column("left"), batch.column("right"), strict=True):
-                (a, a_group, a_sets), (b, b_group, b_sets) = ([p.values.field(c) for c in ("node", "group", "shingles")] for p in pair)
-                a_sets, b_sets = ([_read(x) for x in sets] for sets in (a_sets, b_sets))
+                (a, a_group, a_texts), (b, b_group, b_texts) = ([p.values.field(c) for c in ("node", "group", "text")] for p in pair)
+                a_sets, b_sets = (list(_sets(texts, words)) for texts in (a_texts, b_texts))
                 common = common_counts(a_sets, b_sets)
                 total = np.array([len(s) for s in a_sets])[:, None] + np.array([len(s) for s in b_sets])[None, :] - common
                 apart = a_group.to_numpy()[:, None] != b_group.to_numpy()[None, :]
@@ -178,20 +192,20 @@ def _near(measured: DataFrame, percent: int) -> DataFrame:
     return linked.select(F.col("pivot").alias("low"), F.col("node").alias("high"))
 
 
-def _links_in_small(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_in_small(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """All links between groups in cells of bounded size; each pair is measured once, however many cells it shares."""
     other = cells.select("cell", F.col("node").alias("pivot"), F.col("group").alias("other"), F.col("n").alias("m"))
     fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    return _near(_distances(cells.join(other, "cell").filter((F.col("group") < F.col("other")) & fits).select("node", "pivot"), sets), percent)
+    return _near(_distances(cells.join(other, "cell").filter((F.col("group") < F.col("other")) & fits).select("node", "pivot"), texts, words), percent)
 
 
-def _links_in_large(cells: DataFrame, sets: DataFrame, percent: int, small: int) -> DataFrame:
+def _links_in_large(cells: DataFrame, texts: DataFrame, words: int, percent: int, small: int) -> DataFrame:
     """All links between groups in cells of any size, in blocks of about ``small`` documents."""
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / small)).alias("block")
-    held = F.collect_list(F.struct("node", "group", "shingles")).alias("held")
-    blocks = written(cells.join(sets, "node").groupBy("cell", block).agg(held), "cell-blocks")
+    held = F.collect_list(F.struct("node", "group", "text")).alias("held")
+    blocks = written(cells.join(texts, "node").groupBy("cell", block).agg(held), "cell-blocks")
     both = blocks.toDF("cell", "i", "left").join(blocks.toDF("cell", "j", "right"), "cell").filter("i <= j")
-    return both.mapInArrow(_compare(percent), "low long, high long").distinct()
+    return both.mapInArrow(_compare(percent, words), "low long, high long").distinct()
 
 
 def _central(cells: DataFrame, pivots: int) -> DataFrame:
@@ -201,7 +215,7 @@ def _central(cells: DataFrame, pivots: int) -> DataFrame:
     return groups.withColumn("rank", rank).filter(F.col("rank") <= pivots).select("cell", F.col("central.node").alias("pivot"))
 
 
-def _cut(cells: DataFrame, chosen: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _cut(cells: DataFrame, chosen: DataFrame, texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """(links to the pivots, new cells) of ``cells``, whose pivots are in ``chosen`` (cell, pivot).
 
     Within the cell of a pivot, documents are dealt once more by their
@@ -209,7 +223,7 @@ def _cut(cells: DataFrame, chosen: DataFrame, sets: DataFrame, percent: int) ->
     its whole cell and needs no new one.
     """
     pairs = written(cells.join(chosen, "cell"), "pivot-pairs")
-    measured = written(_distances(pairs.select("node", "pivot"), sets), "pivot-distances")
+    measured = written(_distances(pairs.select("node", "pivot"), texts, words), "pivot-distances")
     # A little more than r, so that rounding loses no one.
     reach = (100 - percent) / 100 + 1e-9
     placed = pairs.join(measured.select("node", "pivot", (1 - F.col("common") / F.col("total")).alias("away")), ["node", "pivot"])
@@ -238,33 +252,35 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     docs = docs.select("doc_id", "text")
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    signed = written(known.mapInArrow(_sign(words, percent), _SIGNED), "part-keys")
-    # Documents with equal sets are one node from here on.
-    alike = signed.groupBy("set_a", "set_b")
-    nodes = alike.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-    copies = signed.join(alike.agg(F.min("doc_id").alias("node")), ["set_a", "set_b"]).filter("node <> doc_id")
+    signed = written(known.mapInArrow(_sign(words, percent), _SIGNED).withColumn("row", F.monotonically_increasing_id()), "part-keys")
+    # Documents with equal sets are one node from here on: the smallest of them. Keys of the others needn't move.
+    first = signed.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    rows = signed.select("set_a", "set_b", "doc_id", "row").join(first, ["set_a", "set_b"])
+    copies = written(rows.filter("row <> first.row").select("row", "doc_id", F.col("first.doc_id").alias("node")), "equal-sets")
+    nodes = signed.join(copies.select("row"), "row", "left_anti").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "keys")
 
     # Documents that agree on a part form a region. A set has many parts, so even a very common one is a small share of the rows.
     regions = nodes.select(F.explode("keys").alias("cell"), "node", "n").withColumn("size", F.count("*").over(Window.partitionBy("cell")))
     met = written(regions.filter("size > 1").distinct(), "shared-parts")
     weights = met.groupBy("node").agg(F.sum("size").alias("weight"))
     cells = written(met.join(weights, "node"), "regions")
-    sets = written(sets_of(known, weights.select(F.col("node").alias("doc_id")), words), "shingle-sets")
+    # Compressed texts are about a third of their shingle sets, so these are built where they are compared.
+    texts = written(pack_texts(known).join(weights.select(F.col("node").alias("doc_id")), "doc_id").toDF("node", "text"), "packed-texts")
 
     # The first pivot of a region is its most central document: copies link with the text they come from.
     centres = cells.groupBy("cell").agg(F.max(F.struct("weight", "node")).alias("c")).select("cell", F.col("c.node").alias("pivot"))
-    found, cells = _cut(cells, centres, sets, percent)
+    found, cells = _cut(cells, centres, texts, words, percent)
     links = written(found, "links")
     while True:
         left = _open_cells(cells, links)
         few, even = F.col("size") <= small, 2 * F.col("size") > F.col("was")
-        found = _links_in_small(left.filter(few), sets, percent).union(_links_in_large(left.filter(~few & even), sets, percent, small))
+        found = _links_in_small(left.filter(few), texts, words, percent).union(_links_in_large(left.filter(~few & even), texts, words, percent, small))
         links = written(links.union(found), "links")
         # Cutting goes on while it at least halves a cell.
         large = left.filter(~few & ~even).drop("was")
         if large.isEmpty():
             break
-        found, cells = _cut(large, _central(large, pivots), sets, percent)
+        found, cells = _cut(large, _central(large, pivots), texts, words, percent)
         links = written(links.union(found), "links")
 
     counts = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
