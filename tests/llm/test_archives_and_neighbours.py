@@ -57,6 +57,25 @@ def test_pages_come_back_from_their_archive(spark, tmp_path):
     )
 
 
+def test_files_of_large_pages_take_fewer_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", {10: 4, 1000: 2})
+    sizes = [0, 3, 7, 9, 10, 11, 500, 999, 1001, 5000]
+    rows = [(i, "u", chr(97 + i) * size) for i, size in enumerate(sizes)]
+    path = str(tmp_path / "archive")
+    warc.write_archives(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").coalesce(1), path)
+    files = {}
+    for r in warc.read_archives(spark, path).collect():
+        assert r["gap"] is None
+        files.setdefault(r["file"], []).append(r["payload_bytes"])
+    assert sorted(map(sorted, files.values())) == [[0, 3, 7, 9], [10], [11, 500], [999], [1001], [5000]]
+
+
+def test_archive_without_pages(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    warc.write_archives(spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING"), path)
+    assert warc.read_archives(spark, path).count() == 0
+
+
 def test_neighbours_reach_the_exact_ones(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((1500, 16))

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.scratch import written
 from tidemark.session import run_folder, table_path
 
-RECORDS_PER_FILE = 4_000
+# Records per file for payloads up to so many bytes: about 256 MB a file. A larger payload has a file of its own.
+RECORDS_PER_FILE = {64 << 10: 4_000, 1 << 20: 250, 16 << 20: 16}
 STEP = 16 << 10
 BREAK = "\r\n"
 _VERSION = b"WARC/1."
@@ -58,7 +59,7 @@ def _record_id(page_id: Column) -> Column:
 
 
 def archive_records(pages: DataFrame) -> DataFrame:
-    """One text row per row of ``pages`` (page_id, url, html): its WARC record.
+    """The WARC record of each row of ``pages`` (page_id, url, html) as text in ``value``, and its page's ``size`` in bytes.
 
     The page with the largest id among equal payloads is the response;
     repeated rows of that id are responses too. A null html is an empty
@@ -89,14 +90,29 @@ def archive_records(pages: DataFrame) -> DataFrame:
             _header("Content-Length", F.octet_length(block)),
             F.lit(BREAK),
             block,
-        ).alias("value")
+        ).alias("value"),
+        size.alias("size"),
     )
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``pages`` as plain WARC files of at most ``RECORDS_PER_FILE`` records to a new folder."""
-    writer = archive_records(pages).write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.text(path)
+    """Write ``pages`` as plain WARC files to a new folder.
+
+    A file is read back as one value, so pages are written by size, and files
+    of larger ones take fewer records (``RECORDS_PER_FILE``).
+    """
+
+    def limit(size: Column) -> Column:
+        return F.coalesce(*[F.when(size <= most, most) for most in RECORDS_PER_FILE], F.lit(0))
+
+    records = archive_records(pages)
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    found = {row["most"] for row in pages.select(limit(size).alias("most")).distinct().collect()}
+    # The folder has to exist, also without pages.
+    for most in sorted(found) or [0]:
+        chosen = records.filter(limit(F.col("size")) == most).select("value")
+        writer = chosen.write.mode("append").option("lineSep", BREAK * 2)
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE.get(most, 1)).text(path)
 
 
 def _digest(data: bytes) -> str:
