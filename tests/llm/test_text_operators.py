@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -186,3 +187,20 @@ def test_shards_are_even_and_slots_gapless(docs, rows):
 )
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_short_pieces_are_merged_together(monkeypatch):
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    encoder = byte_bpe.Encoder(tokens)
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    # Made-up words: invented letters of all lengths, with runs of one letter for ties.
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abeinorstzé中", k=1 + n % 15)) for n in range(400)] + ["aaaaaaaaaaa", "zzzzzzzz", "x"]
+    data = np.frombuffer("".join(f" {w}" for w in words).encode(), dtype=np.uint8)
+    wanted = [i for w in words for i in byte_bpe.merge_pairs(f" {w}".encode(), ranks)]
+    long = "tron" * 40
+    wanted_long = byte_bpe.merge_pairs(long.encode(), ranks)
+    both = np.frombuffer(long.encode() + data.tobytes(), dtype=np.uint8)
+    assert encoder.encode(both, np.array([0, len(long), len(both)]))[0].tolist() == wanted_long + wanted
+    monkeypatch.setattr(byte_bpe, "merge_pairs", None)
+    assert byte_bpe.Encoder(tokens).encode(data, np.array([0, len(data)]))[0].tolist() == wanted

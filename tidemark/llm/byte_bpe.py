@@ -2,8 +2,9 @@
 
 Encoding has two tiers. A text is cut into pre-tokens; a minimal perfect hash
 over the vocabulary resolves, for a whole block at once, every pre-token that
-is itself a token. Only the others are merged pair by pair, with a heap of
-candidate merges over a linked list of bytes, once per distinct pre-token.
+is itself a token. Only the others are merged pair by pair, once per distinct
+pre-token of a block: short ones together, round by round, and long ones with a
+heap of candidate merges. Both link their parts in a list.
 
 The vocabulary comes from a rank file (base64 token and rank per line). Its
 size bounds what is sent to the executors.
@@ -18,7 +19,6 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -32,7 +32,9 @@ from tidemark.llm import wordscan
 from tidemark.session import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_CACHED_PIECES = 500_000
+# Longer pre-tokens are merged one by one: a round costs the same however few are left.
+_SHORT_PIECE = 48
+_NO_PAIR = (1 << 30) - 1
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 # Code points with the White_Space property.
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -149,12 +151,17 @@ class Encoder:
         self._hash = PerfectHash(codes)
         self._ids = np.zeros(len(tokens), dtype=np.int32)
         self._ids[self._hash.find(codes)] = np.arange(len(tokens), dtype=np.int32)
+        # Ranks of all strings of one and of two bytes, from which merging starts.
+        self._bytes = np.full(1 << 8, _NO_PAIR)
+        self._byte_pairs = np.full(1 << 16, _NO_PAIR)
+        for rank, token in enumerate(tokens):
+            if len(token) <= 2:
+                (self._bytes if len(token) == 1 else self._byte_pairs)[int.from_bytes(token)] = rank
         self._classes = _character_classes()
         self._ranks: dict[bytes, int] = {}
-        self._merged: dict[int, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_ranks": {}, "_merged": {}}
+        return self.__dict__ | {"_ranks": {}}
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Byte positions at which pre-tokens start; none crosses a text's end."""
@@ -197,16 +204,15 @@ class Encoder:
             return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
         starts = self.split(data, offsets)
         ends = np.append(starts[1:], len(data))
-        codes = wordscan.code_bytes(data)(starts, ends)
+        spans = wordscan.code_bytes(data)
+        codes = spans(starts, ends)
         slots = self._hash.find(codes)
         ids = self._ids[slots]
         missed = np.flatnonzero(slots < 0)
         counts = np.ones(len(starts), dtype=np.int64)
         if len(missed):
-            distinct, example, which = np.unique(codes[missed], return_index=True, return_inverse=True)
-            merged = [self._merge(int(c), data, starts[missed[e]], ends[missed[e]]) for c, e in zip(distinct, example, strict=True)]
-            sizes = np.array([len(m) // 4 for m in merged])
-            pieces = np.frombuffer(b"".join(merged), dtype=np.int32)
+            _, example, which = np.unique(codes[missed], return_index=True, return_inverse=True)
+            pieces, sizes = self._merge(data, spans, starts[missed[example]], ends[missed[example]])
             counts[missed] = sizes[which]
             ids = np.repeat(ids, counts)
             first_out = np.cumsum(counts) - counts
@@ -216,17 +222,73 @@ class Encoder:
         before = np.concatenate([[0], np.cumsum(counts)])
         return ids, before[np.searchsorted(starts, offsets)]
 
-    def _merge(self, code: int, data: np.ndarray, start: int, end: int) -> bytes:
-        """Ids of one pre-token as packed 32-bit integers, kept for its next occurrence."""
+    def _merge(self, data: np.ndarray, spans: wordscan.SpanHasher, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, sizes): the ids of all given pre-tokens one after another, and how many each has."""
+        short = ends - starts <= _SHORT_PIECE
+        ids, sizes = self._merge_together(data, spans, starts[short], ends[short])
+        if short.all():
+            return ids, sizes
         if not self._ranks:
             self._ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        known = self._merged.get(code)
-        if known is None:
-            if len(self._merged) >= _CACHED_PIECES:
-                self._merged.clear()
-            ids = merge_pairs(data[start:end].tobytes(), self._ranks)
-            known = self._merged[code] = array("i", ids).tobytes()
-        return known
+        merged = [np.array(merge_pairs(data[a:b].tobytes(), self._ranks), dtype=np.int32) for a, b in zip(starts[~short], ends[~short], strict=True)]
+        counts = np.zeros(len(starts), dtype=np.int64)
+        counts[short] = sizes
+        counts[~short] = [len(m) for m in merged]
+        joined = np.zeros(counts.sum(), dtype=np.int32)
+        from_short = np.repeat(short, counts)
+        joined[from_short] = ids
+        joined[~from_short] = np.concatenate(merged)
+        return joined, counts
+
+    def _merge_together(
+        self, data: np.ndarray, spans: wordscan.SpanHasher, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``merge_pairs`` for many pre-tokens at once: each round merges the best pair of every one.
+
+        Parts are linked as there, over the bytes of all pre-tokens in a row.
+        ``pair`` holds a pair's rank above the place of its left part.
+        """
+        if not len(starts):
+            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+        lengths = ends - starts
+        last = np.cumsum(lengths)
+        first = last - lengths
+        shift = starts - first
+        place = np.arange(last[-1])
+        after, before = place + 1, place - 1
+
+        def rank(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            slots = self._hash.find(spans(start, end))
+            return np.where(slots < 0, _NO_PAIR, self._ids[slots].astype(np.int64))
+
+        values = data[place + np.repeat(shift, lengths)].astype(np.int64)
+        token = self._bytes[values]
+        pair = np.full(len(place), _NO_PAIR << 32)
+        inner = np.ones(len(place), dtype=bool)
+        inner[last - 1] = False
+        inner = np.flatnonzero(inner)
+        pair[inner] = self._byte_pairs[values[inner] << 8 | values[inner + 1]] << 32 | inner
+        whole = np.ones(len(place), dtype=bool)
+        while True:
+            best = np.minimum.reduceat(pair, first)
+            piece = np.flatnonzero(best >> 32 != _NO_PAIR)
+            if not len(piece):
+                return token[whole].astype(np.int32), np.add.reduceat(whole, first, dtype=np.int64)
+            left = best[piece] & 0xFFFFFFFF
+            right = after[left]
+            stop = after[right]
+            token[left] = best[piece] >> 32
+            whole[right] = False
+            pair[left] = pair[right] = _NO_PAIR << 32
+            after[left] = stop
+            more = np.flatnonzero(stop < last[piece])
+            before[stop[more]] = left[more]
+            has_before = np.flatnonzero(left > first[piece])
+            previous = before[left[has_before]]
+            changed = np.concatenate([left[more], previous])
+            end = np.concatenate([after[stop[more]], stop[has_before]])
+            move = shift[np.concatenate([piece[more], piece[has_before]])]
+            pair[changed] = rank(changed + move, end + move) << 32 | changed
 
 
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
