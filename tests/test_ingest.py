@@ -215,3 +215,11 @@ def test_published_bars_parse_back_to_the_same_rows(spark):
 def test_rejects_are_counted_by_reason(spark):
     counts = {r["reason"]: r["n_messages"] for r in ing.rejects_by_reason(ing.parse_bar_messages(_feed(spark))).collect()}
     assert counts == {"missing key volume": 1, "bad date": 1, "missing key symbol": 1, "not valid JSON": 1}
+
+
+def test_batches_keep_the_text_of_rejected_messages_only(spark):
+    # Made-up messages: a bar and a broken one.
+    bar = '{"symbol": "AAA", "date": "2024-01-02", "open_price": 1, "close_price": 6, "high_price": 7, "low_price": 1, "volume": 3}'
+    feed = spark.createDataFrame([(1, 0, 1, None, bar), (2, 0, 2, None, "{broken"), (3, 0, 3, None, None)], ing.FEED_SCHEMA)
+    kept = {r["msg_id"]: (r["accepted"], r["symbol"], r["value"]) for r in stream.decoded_messages(feed).collect()}
+    assert kept == {1: (True, "AAA", None), 2: (False, None, "{broken"), 3: (False, None, None)}
