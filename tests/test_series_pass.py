@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
-from tidemark.config import IndicatorSpec
+from tidemark.config import FEATURES, IndicatorSpec
 from tidemark.operators import indicators as ind
+from tidemark.operators.research import rank_indicators
 
 SERIES = "symbol STRING, date DATE, close_price DOUBLE, volume BIGINT"
 
@@ -37,3 +40,13 @@ def test_panel_equals_single_indicators(spark):
 def test_panel_visits_a_series_once(spark):
     plan = ind.compute_indicators(_bars(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and plan.count("FlatMapGroups") == 1
+
+
+def test_ranking_moves_each_bar_once(spark):
+    names = sorted({f for listed in FEATURES.values() for f in listed})
+    values = [F.hash("id", F.lit(f)).cast("double").alias(f) for f in names]
+    returns = [F.col("id").cast("double").alias(f"forward_return_{h}") for h in (5, 20, 60)]
+    panel = spark.range(40).select(F.expr("date_add(DATE'2024-01-01', CAST(id % 4 AS INT))").alias("date"), *values, *returns)
+    ranked = rank_indicators(panel.withColumn("close_price", F.col("forward_return_5") * 2))
+    assert "Generate" not in ranked._jdf.queryExecution().executedPlan().toString()
+    assert {r["mean_ic"] for r in ranked.where("feature = 'close_price'").collect()} == {1.0}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +26,33 @@ def _day(text: str) -> Column:
     return F.lit(text).cast("date")
 
 
-def _mean_rank(value: str, *group: str) -> Column:
-    """Rank of ``value`` within its group; equal values share the mean of their ranks."""
-    ordered = Window.partitionBy(*group).orderBy(value)
-    up_to = F.count("*").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (F.rank().over(ordered) + up_to) / 2
+def _mean_ranks(values: np.ndarray) -> np.ndarray:
+    """Rank of each value; equal values share the mean of their ranks."""
+    _, place, count = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(count) - (count - 1) / 2)[place]
+
+
+def _correlation(a: np.ndarray, b: np.ndarray) -> float | None:
+    """Pearson correlation; None where all values of either are equal."""
+    a, b = a - a.mean(), b - b.mean()
+    spread = np.sqrt((a @ a) * (b @ b))
+    return float(a @ b / spread) if spread > 0 else None
+
+
+def _day_correlations(features: dict[str, tuple[str, ...]]):
+    """An Arrow function giving each (horizon, feature)'s correlation of rankings in one day's bars."""
+
+    def kernel(bars: pa.Table) -> pa.Table:
+        found = []
+        for h, names in features.items():
+            rows = bars.filter(bars[f"known_{h}"])
+            if rows.num_rows:
+                by_return = _mean_ranks(rows[f"return_{h}"].to_numpy())
+                found += [(h, i, _correlation(_mean_ranks(rows[f].to_numpy()), by_return)) for i, f in enumerate(names)]
+        horizon, place, ic = zip(*found, strict=True) if found else ((), (), ())
+        return pa.table({"horizon": pa.array(horizon, pa.string()), "place": pa.array(place, pa.int32()), "ic": pa.array(ic, pa.float64())})
+
+    return kernel
 
 
 def rank_indicators(panel: DataFrame, features: dict[str, tuple[str, ...]] = FEATURES) -> DataFrame:
@@ -38,24 +62,15 @@ def rank_indicators(panel: DataFrame, features: dict[str, tuple[str, ...]] = FEA
     a day, ``ic``, is the correlation of two rankings of that day's complete
     bars: by the feature and by the return. Returned are its mean, deviation
     and number of days per (horizon, feature), also for features without any.
-    A ranking covers one day's stocks, so it never grows with the history.
+    A day's bars are ranked together, feature by feature, so each bar moves
+    once for all of them. A group holds one day's stocks and never grows with
+    the history.
     """
-    rows = [
-        F.struct(
-            F.lit(h).alias("horizon"),
-            complete(names).alias("complete"),
-            F.array(*[F.col(f).cast("double") for f in names]).alias("values"),
-            F.col(f"forward_return_{LABEL_DAYS[h]}").alias("r"),
-        )
-        for h, names in features.items()
-    ]
-    known = panel.select("date", F.inline(F.array(*rows))).where("complete AND r IS NOT NULL")
-    ranked = known.withColumn("return_rank", _mean_rank("r", "horizon", "date"))
-    values = ranked.select("horizon", "date", "return_rank", F.posexplode("values").alias("place", "value"))
-    values = values.withColumn("value_rank", _mean_rank("value", "horizon", "date", "place"))
-    # Unknown where all values or all returns of the day are equal.
-    ic = F.try_divide(F.covar_pop("value_rank", "return_rank"), F.stddev_pop("value_rank") * F.stddev_pop("return_rank"))
-    daily = values.groupBy("horizon", "place", "date").agg(ic.alias("ic"))
+    returns = {h: F.col(f"forward_return_{LABEL_DAYS[h]}") for h in features}
+    used = [F.col(f).cast("double").alias(f) for f in sorted({f for names in features.values() for f in names})]
+    known = [(complete(names) & returns[h].isNotNull()).alias(f"known_{h}") for h, names in features.items()]
+    days = panel.select("date", *used, *known, *[r.alias(f"return_{h}") for h, r in returns.items()])
+    daily = days.groupBy("date").applyInArrow(_day_correlations(features), "horizon string, place int, ic double")
     found = daily.groupBy("horizon", "place").agg(F.count("ic").alias("n"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_deviation"))
     names = [(h, i, f) for h, listed in features.items() for i, f in enumerate(listed)]
     listed = panel.sparkSession.createDataFrame(names, "horizon STRING, place INT, feature STRING")
