@@ -115,3 +115,15 @@ def test_neighbours_within_a_group_of_near_copies(spark):
     random = np.random.default_rng(6)
     group = random.standard_normal(64) + 0.003 * random.standard_normal((1000, 64))
     assert _recall(spark, np.concatenate([group, random.standard_normal((500, 64))])) >= 0.9
+
+
+def test_graph_and_walks_stay_within_small_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SPREAD", 4)
+    vectors = np.random.default_rng(7).standard_normal((1600, 32))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node BIGINT, vector ARRAY<DOUBLE>")
+    directions = neighbours.direction_codes(nodes)
+    shard = {r["node"]: r["shard"] for r in directions.collect()}
+    assert len(set(shard.values())) == 10
+    links = neighbours.build_graph(directions).collect()
+    assert {r["node"] for r in links} == set(shard) and all(shard[r["node"]] == shard[r["other"]] for r in links)
+    assert _recall(spark, vectors) >= 0.9

@@ -1,18 +1,22 @@
 """Approximate nearest neighbours by cosine: NN-descent graph, greedy search.
 
-The graph gives every vector its best known neighbours. It starts from blocks
-of vectors that lie on the same side of random planes, then improves by
-NN-descent: neighbours of a common vector are likely neighbours themselves, so
-each round brings every vector's neighbourhood together with a join and
-compares its members. A pair is compared once, when one of its links is new.
-
-A search walks the graph: from its entry, a query repeatedly looks at the
-neighbours of the best vectors found so far, until nothing better turns up.
-Vectors that occur several times are one graph node.
-
-How many nodes a walk must keep in view grows with the table. So the walks are
-held against a full scan for a sample of the queries, and widened until they
-find nearly all of its neighbours.
+Vectors are dealt to shards, and each shard gets a graph that gives every
+vector its best known neighbours. It starts from blocks of vectors that lie on
+the same side of random planes, then improves by NN-descent: neighbours of a
+common vector are likely neighbours themselves, so each round brings every
+vector's neighbourhood together with a join and compares its members. A pair is
+compared once, when one of its links is new.
+
+A search walks the graph of every shard: from vectors on the query's side of
+the planes, it repeatedly looks at the neighbours of the best vectors found so
+far, until nothing better turns up. A walk stays within one shard, so it runs
+in one task, and only what it finds is moved. Shards grow with the square root
+of the table, and so does their number. Vectors that occur several times are
+one graph node.
+
+How many nodes a walk must keep in view depends on the vectors. So walks for a
+sample of the queries are held against a full scan, and widened until they find
+nearly all of its neighbours; then all queries walk once.
 
 Graph and walk score single-precision unit vectors in double precision, which
 also tells the members of a group of near-equal vectors apart. Nodes that this
@@ -22,6 +26,7 @@ of the original vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +37,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.scratch import written
 from tidemark.session import table_path
 
-DEGREE = 32
-START_ORDERS = 8
+DEGREE = 16
+START_ORDERS = 4
 START_BLOCK = 2048
 BEAM = 96
+# A table of n nodes has about sqrt(n) / SPREAD shards.
+SPREAD = 32
+# Nodes whose neighbours a walk looks at in one step, and queries that walk together.
+STRIDE = 8
+_TOGETHER = 32
 # Walks widen until they find this share of the neighbours of SAMPLE queries.
 RECALL = 0.95
 SAMPLE = 256
@@ -102,9 +112,10 @@ def _start_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for at in range(0, batch.num_rows, START_BLOCK):
             block = batch.slice(at, START_BLOCK)
-            ids, vectors = block.column("node").to_numpy(), _directions(block.column("unit"))
+            ids, shards = block.column("node").to_numpy(), block.column("shard").to_numpy()
+            vectors = _directions(block.column("unit"))
             scores = vectors @ vectors.T
-            scores[ids[:, None] == ids[None, :]] = -np.inf
+            scores[(ids[:, None] == ids[None, :]) | (shards[:, None] != shards[None, :])] = -np.inf
             top = np.argsort(-scores, axis=1)[:, :DEGREE] if len(ids) <= DEGREE else np.argpartition(-scores, DEGREE, axis=1)[:, :DEGREE]
             row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, top, axis=1)))
             yield _links(ids[row], ids[top[row, place]], scores[row, top[row, place]])
@@ -144,15 +155,18 @@ def _keep_best(links: DataFrame, count: int, by: str = "node") -> DataFrame:
 
 
 def direction_codes(nodes: DataFrame) -> DataFrame:
-    """(node, unit, keys): unit vector of each node and its sides of ``START_ORDERS`` sets of planes."""
-    return written(nodes.select("node", "vector").mapInArrow(_start_keys, "node long, unit binary, keys array<long>"), "directions")
+    """(node, unit, keys, shard): unit vector of each node, its sides of ``START_ORDERS`` sets of planes, and its shard."""
+    shards = max(1, math.ceil(math.sqrt(nodes.count()) / SPREAD))
+    coded = nodes.select("node", "vector").mapInArrow(_start_keys, "node long, unit binary, keys array<long>")
+    return written(coded.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards))), "directions")
 
 
 def build_graph(directions: DataFrame) -> DataFrame:
-    """Links (node, other, score): up to ``DEGREE`` best known neighbours of every node."""
+    """Links (node, other, score): up to ``DEGREE`` best known neighbours of every node in its shard."""
     units = directions.select("node", "unit")
-    orders = directions.select("node", "unit", F.posexplode("keys").alias("turn", "key"))
-    start = orders.repartitionByRange("turn", "key", "node").sortWithinPartitions("turn", "key", "node").mapInArrow(_start_blocks, _LINKS)
+    orders = directions.select("node", "unit", "shard", F.posexplode("keys").alias("turn", "key"))
+    order = ["shard", "turn", "key", "node"]
+    start = orders.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_start_blocks, _LINKS)
     pairs = ["node", "other"]
     graph = written(_keep_best(start.groupBy(*pairs).agg(F.max("score").alias("score")), DEGREE).withColumn("fresh", F.lit(True)), "graph")
     while True:
@@ -171,11 +185,80 @@ def build_graph(directions: DataFrame) -> DataFrame:
         graph = written(_keep_best(merged, DEGREE), "graph")
 
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            scores = np.einsum("ij,ij->i", _directions(batch.column("query")), _directions(batch.column("unit")))
-            yield pa.RecordBatch.from_arrays([batch.column("query_id"), batch.column("node"), pa.array(scores)], ["query_id", "node", "score"])
+def _both_ways(node: np.ndarray, other: np.ndarray, score: np.ndarray, size: int, most: int) -> np.ndarray:
+    """Row i: the closest nodes that node i links to or that link to it, filled up with ``size``."""
+    pairs = np.unique(np.concatenate([node * size + other, other * size + node]), return_index=True)
+    score = np.concatenate([score, score])[pairs[1]]
+    node, other = np.divmod(pairs[0], size)
+    order = np.lexsort((-score, node))
+    node, other = node[order], other[order]
+    place = np.arange(len(node)) - np.searchsorted(node, node)
+    links = np.full((size, most), size)
+    links[node[place < most], place[place < most]] = other[place < most]
+    return links
+
+
+def _entries(keys: np.ndarray, asked: np.ndarray, width: int) -> np.ndarray:
+    """For each query, the ``width`` nodes around its place in every order of the nodes."""
+    width, found = min(width, len(keys)), []
+    for turn in range(keys.shape[1]):
+        order = np.argsort(keys[:, turn], kind="stable")
+        at = np.searchsorted(keys[order, turn], asked[:, turn]) - width // 2
+        found.append(order[np.clip(at, 0, len(order) - width)[:, None] + np.arange(width)])
+    return np.concatenate(found, axis=1)
+
+
+def _walk(units: np.ndarray, links: np.ndarray, asked: np.ndarray, ahead: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """(nodes, scores) of the ``beam`` best nodes found for each query, best first, starting from those ``ahead``."""
+    size, rows = len(units), np.arange(len(asked))[:, None]
+    best, scores = np.full((len(asked), beam), size), np.full((len(asked), beam), -np.inf)
+    done, met = np.ones(best.shape, dtype=bool), np.zeros((len(asked), size + 1), dtype=bool)
+    met[:, size] = True
+    while True:
+        ahead = np.sort(ahead, axis=1)
+        new = ~met[rows, ahead]
+        new[:, 1:] &= ahead[:, 1:] != ahead[:, :-1]
+        query, place = np.nonzero(new)
+        node = ahead[query, place]
+        met[query, node] = True
+        found = np.full(ahead.shape, -np.inf)
+        found[query, place] = np.einsum("ij,ij->i", asked[query], units[node])
+
+        best, scores = np.concatenate([best, ahead], axis=1), np.concatenate([scores, found], axis=1)
+        done = np.concatenate([done, ~new], axis=1)
+        top = np.argpartition(-scores, beam - 1, axis=1)[:, :beam]
+        top = top[rows, np.argsort(-scores[rows, top], axis=1)]
+        best, scores, done = best[rows, top], scores[rows, top], done[rows, top]
+        if done.all():
+            return best, scores
+        following = np.argsort(done, axis=1, kind="stable")[:, :STRIDE]
+        ahead = np.where(done[rows, following][:, :, None], size, links[np.minimum(best[rows, following], size - 1)]).reshape(len(asked), -1)
+        done[rows, following] = True
+
+
+def _walks(k: int, beam: int, degree: int):
+    """The ``k`` + 1 best nodes of a shard for every query, and those that rounding can't tell from the last."""
+
+    def run(shard: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+        if shard.num_rows and queries.num_rows:
+            shard = shard.sort_by("node").combine_chunks()
+            ids, units, near = shard.column("node").to_numpy(), _directions(shard.column("unit")), shard.column("near").combine_chunks()
+            node = np.repeat(np.arange(len(ids)), near.value_lengths().fill_null(0).to_numpy())
+            flat = near.flatten()
+            links = _both_ways(node, np.searchsorted(ids, flat.field("other").to_numpy()), flat.field("score").to_numpy(), len(ids), 2 * degree)
+            asked, query_ids = _directions(queries.column("query")), queries.column("query_id").to_numpy()
+            keys = [np.array(t.column("keys").to_pylist(), dtype=np.int64) for t in (shard, queries)]
+            ahead = _entries(*keys, max(2, beam // 4))
+            for at in range(0, len(asked), _TOGETHER):
+                some = slice(at, at + _TOGETHER)
+                best, scores = _walk(units, links, asked[some], ahead[some], beam)
+                last = scores[:, min(k, beam - 1)]
+                row, place = np.nonzero(np.isfinite(scores) & (scores >= last[:, None] - ROUNDING))
+                found.append((query_ids[some][row], ids[best[row, place]], scores[row, place]))
+        return pa.table(dict(zip(("query_id", "node", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    return run
 
 
 def _scan(ids: list[int], entries: list[int], units: list[bytes], k: int):
@@ -208,36 +291,29 @@ def sample_neighbours(directions: DataFrame, queries: DataFrame, k: int) -> Data
 
 
 def search(directions: DataFrame, graph: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
-    """Best nodes found for each row of ``queries`` (query_id, query, entry): query_id, node, score.
-
-    ``query`` is a unit vector, ``entry`` the node to start from; a vector
-    that is in the graph starts at itself. Links are followed both ways. Each
-    step looks at the neighbours of the ``beam`` best nodes found, as far as
-    they are new, and the walk ends when no query has any. While the walks miss
-    too many of the sampled queries' ``k`` nearest nodes, they go on with twice
-    the beam, unless the last widening found no more of them.
+    """Best nodes found for each row of ``queries`` (query_id, query, keys, entry): query_id, node, score.
+
+    ``query`` is a unit vector, ``keys`` are its sides of the planes, and
+    ``entry`` is its own node. Links are followed both ways. Each step looks at
+    the neighbours of the ``beam`` best nodes found in a shard, as far as they
+    are new, and a walk ends when there are none. The beam is doubled until the
+    walks of sampled queries find enough of their ``k`` nearest nodes. A wider
+    beam also starts from more nodes, in the end from all, so this is reached.
     """
-    units = directions.select("node", "unit")
-    links = written(graph.select("node", "other").union(graph.select("other", "node")).distinct(), "walks")
-    wanted = sample_neighbours(directions, queries, k)
-    total, before = wanted.count(), -1
+    near = graph.groupBy("node").agg(F.collect_list(F.struct("other", "score")).alias("near"))
+    index = written(directions.join(near, "node", "left"), "index")
+    shards = directions.select("shard").distinct()
 
-    def scored(steps: DataFrame) -> DataFrame:
-        return steps.join(units, "node").join(queries.select("query_id", "query"), "query_id").mapInArrow(_near, "query_id long, node long, score double")
+    def walked(some: DataFrame, beam: int) -> DataFrame:
+        dealt = some.select("query_id", "query", "keys").crossJoin(F.broadcast(shards))
+        both = index.groupBy("shard").cogroup(dealt.groupBy("shard"))
+        return both.applyInArrow(_walks(k, beam, DEGREE), "query_id long, node long, score double")
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
-    found = written(scored(queries.select("query_id", F.col("entry").alias("node"))).withColumn("seen", F.lit(False)), "found")
-    while True:
-        while not found.filter(~F.col("seen")).isEmpty():
-            ahead = found.filter(~F.col("seen")).join(links, "node").select("query_id", F.col("other").alias("node")).distinct()
-            ahead = ahead.join(found.select("query_id", "node"), ["query_id", "node"], "left_anti")
-            pool = found.withColumn("seen", F.lit(True)).union(scored(ahead).withColumn("seen", F.lit(False)))
-            found = written(pool.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= beam).drop("rank"), "found")
-        hits = found.join(wanted, ["query_id", "node"]).count()
-        if hits >= RECALL * total or hits <= before:
-            return found.drop("seen")
-        # Nodes that the narrow beam dropped come up again from the kept ones.
-        found, before, beam = found.withColumn("seen", F.lit(False)), hits, 2 * beam
+    wanted = sample_neighbours(directions, queries, k)
+    total, sample = wanted.count(), queries.join(wanted.select("query_id").distinct(), "query_id", "left_semi")
+    while walked(sample, beam).join(wanted, ["query_id", "node"]).count() < RECALL * total:
+        beam *= 2
+    return written(walked(queries, beam), "found")
 
 
 def _cosine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +335,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     nodes = written(distinct_nodes(vectors, k + 1), "nodes")
     directions = direction_codes(nodes)
     asked = vectors.join(queries.select("vec_id").distinct(), "vec_id").join(nodes.select("node", "vector"), "vector")
-    asked = asked.join(directions.select("node", "unit"), "node")
-    asked = written(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.col("unit").alias("query"), F.col("node").alias("entry")), "queries")
+    asked = asked.join(directions.select("node", "unit", "keys"), "node")
+    asked = written(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.col("unit").alias("query"), "keys", F.col("node").alias("entry")), "queries")
     found = search(directions, build_graph(directions), asked, k, max(BEAM, 4 * k))
     # The query's own node is among the best, so the k-th neighbour is the next one after k.
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "node")
