@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import metric_join
@@ -87,3 +88,34 @@ def test_similar_sets_agree_on_a_part():
 def test_no_documents(spark):
     assert metric_join.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
     assert metric_join.similar_documents(spark.createDataFrame([(1, None, "", "", 1)], DOCS)).collect() == [(1, 0, 1)]
+
+
+def test_sketches_rule_out_no_similar_pair():
+    random_numbers = np.random.default_rng(2)
+    for size in (1, 7, 60, 900, 1100, 5000):
+        base = random_numbers.integers(0, 1 << 63, size, dtype=np.uint64)
+        changed = [np.unique(np.concatenate([base[n:], random_numbers.integers(0, 1 << 63, n, dtype=np.uint64)])) for n in range(0, size // 2 + 1, size // 60 + 1)]
+        rows = [{"node": i, "group": i, "n": len(s), "sketch": k} for i, (s, k) in enumerate(zip(changed, metric_join.sketches(changed), strict=True))]
+        kind = pa.struct([("node", pa.int64()), ("group", pa.int64()), ("n", pa.int64()), ("sketch", pa.binary())])
+        block = metric_join._Members(pa.array([[], rows], pa.list_(kind)))
+        found = set(zip(*(x.tolist() for x in metric_join._possible_pairs(block, block, 85)), strict=True))
+        common = lambda a, b: len(np.intersect1d(changed[a], changed[b]))
+        pairs = [(a, b) for a in range(len(rows)) for b in range(a + 1, len(rows))]
+        linked = {(a, b) for a, b in pairs if 100 * common(a, b) >= 85 * (len(changed[a]) + len(changed[b]) - common(a, b))}
+        assert linked <= found
+        assert len(found) <= len(linked) + len(pairs) // 10
+
+
+def test_few_pairs_of_large_families_are_measured(spark, monkeypatch):
+    """Copies that share a passage but are mostly apart, and a family of near copies: measured pairs grow with the rows."""
+    rng = random.Random(12)
+    prose = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    passage, base = prose(60), prose(150)
+    texts = [" ".join(prose(12) + passage + prose(12)) for _ in range(150)] + [" ".join(_edited(rng, base, 0.01)) for _ in range(150)]
+    measured = []
+    distances = metric_join._distances
+    monkeypatch.setattr(metric_join, "_distances", lambda pairs, *rest: measured.append(pairs.distinct().count()) or distances(pairs, *rest))
+    docs = spark.createDataFrame([(i, t, "c", "n", 3) for i, t in enumerate(texts)], DOCS)
+    found = metric_join.similar_documents(docs).collect()
+    assert sorted(tuple(r) for r in found) == _components(docs.collect(), 4, 85)
+    assert sum(measured) < 10 * len(texts)

@@ -17,6 +17,12 @@ fills a part on its own.
 
 Documents that links already join need no more comparing. What is left after
 a round are regions with several groups, and only those are cut further.
+
+Comparing all documents of a cell needs no texts at first. Each set has a
+sketch: shingles are dealt by hash to bits, and a bit tells whether it got an
+odd number of them. Sketches differ in at most as many bits as their sets in
+shingles, so a pair whose sketches differ in more can't link. Only the few
+pairs that are left are measured on their full sets.
 """
 
 from __future__ import annotations
@@ -25,12 +31,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import wordscan
 from tidemark.llm.components import components
-from tidemark.llm.near_duplicates import common_counts
 from tidemark.llm.packing import pack_texts, unpacked
 from tidemark.llm.scratch import written
 from tidemark.llm.shingles import shingle_sets
@@ -39,11 +45,14 @@ from tidemark.session import table_path
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 PIVOTS = 8
-SMALL_CELL = 256
+SMALL_CELL = 1024
 WIDTH = 1.6
+SKETCH_BITS = 1024
 _ROWS = 256
+_PAIRS = 1 << 22
+_SLICE = 1 << 15
 
-_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
+_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch binary"
 _SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -103,6 +112,17 @@ def part_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     return wordscan.mix(codes[kept] ^ wordscan.mix(label + np.uint64(1))), np.bincount(which[owner[kept]], minlength=len(sets))
 
 
+def sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """Parities of the hashed shingles of each set, in ``SKETCH_BITS`` bits or, doubled until there is one for each shingle, more."""
+    sizes = np.array([len(s) for s in sets])
+    bits = SKETCH_BITS << np.ceil(np.log2(np.maximum(sizes / SKETCH_BITS, 1))).astype(np.int64)
+    first = np.cumsum(bits) - bits
+    places = wordscan.mix(np.concatenate(sets) + _SALT) & np.repeat(bits - 1, sizes).astype(np.uint64)
+    held = np.bincount(places.astype(np.int64) + np.repeat(first, sizes), minlength=int(bits.sum()))
+    packed = np.packbits((held & 1).astype(np.uint8))
+    return [packed[a // 8 : (a + n) // 8].tobytes() for a, n in zip(first.tolist(), bits.tolist(), strict=True)]
+
+
 def _sign(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in wordscan.blocks(batches):
@@ -120,8 +140,9 @@ def _sign(words: int, percent: int):
                 pa.array(whole[:, 0]),
                 pa.array(whole[:, 1]),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64))),
+                pa.array(sketches(sets), pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "keys", "sketch"])
 
     return run
 
@@ -160,19 +181,80 @@ def _distances(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return joined.mapInArrow(_measure(words), "node long, pivot long, common long, total long")
 
 
-def _compare(percent: int, words: int):
-    """Links between documents of two blocks that are in different groups."""
+class _Members:
+    """The documents of some blocks, one after the other; block i has ``first[i]:first[i + 1]``."""
+
+    def __init__(self, blocks: pa.ListArray) -> None:
+        self.first = np.concatenate([[0], np.cumsum(pc.list_value_length(blocks).to_numpy())])
+        rows = blocks.flatten()
+        self.node, self.group, self.size = (rows.field(c).to_numpy() for c in ("node", "group", "n"))
+        sketch = rows.field("sketch")
+        self.words = pc.binary_length(sketch).to_numpy() // 8
+        self._sketch = sketch
+
+    def sketches(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """(matrix, row in it of each document) of the sketches of that length and of longer ones, folded to it."""
+        place = np.full(len(self.words), -1)
+        found, rows = [np.zeros((0, words), dtype=np.uint64)], 0
+        for length in np.unique(self.words[self.words >= words]).tolist():
+            which = np.flatnonzero(self.words == length)
+            place[which] = np.arange(rows, rows + len(which))
+            rows += len(which)
+            part = np.frombuffer(b"".join(self._sketch.take(pa.array(which)).to_pylist()), dtype=np.uint64)
+            found.append(np.bitwise_xor.reduce(part.reshape(len(which), -1, words), axis=1))
+        return np.concatenate(found), place
+
+
+def _possible_pairs(a: _Members, b: _Members, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of a, row of b) within a block that are in different groups and may link; each once if ``a`` is ``b``."""
+    block = np.repeat(np.arange(len(a.first) - 1), np.diff(a.first))
+    start = np.arange(1, len(block) + 1) if a is b else b.first[block]
+    ends = np.cumsum(b.first[block + 1] - start)
+    known = {int(w): (a.sketches(int(w)), b.sketches(int(w))) for w in np.union1d(a.words, b.words)}
+    lefts, rights = [], []
+    for at in range(0, int(ends[-1]) if len(ends) else 0, _SLICE):
+        pair = np.arange(at, min(at + _SLICE, int(ends[-1])))
+        i = np.searchsorted(ends, pair, side="right")
+        j = b.first[block[i] + 1] - (ends[i] - pair)
+        fits = (a.group[i] != b.group[j]) & (100 * np.minimum(a.size[i], b.size[j]) >= percent * np.maximum(a.size[i], b.size[j]))
+        i, j = i[fits], j[fits]
+        length = np.minimum(a.words[i], b.words[j])
+        for words in np.unique(length).tolist():
+            (left, left_row), (right, right_row) = known[words]
+            x, y = i[length == words], j[length == words]
+            differ = np.bitwise_count(left[left_row[x]] ^ right[right_row[y]]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (a.size[x] + b.size[y])
+            lefts.append(x[near])
+            rights.append(y[near])
+    none = np.zeros(0, dtype=np.int64)
+    return np.concatenate([none, *lefts]), np.concatenate([none, *rights])
+
+
+def _to_hubs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs of each document, the one with the document that has most pairs."""
+    node, other = np.concatenate([left, right]), np.concatenate([right, left])
+    _, which, count = np.unique(node, return_inverse=True, return_counts=True)
+    pairs = count[which]
+    of_other = np.concatenate([pairs[len(left) :], pairs[: len(left)]])
+    order = np.lexsort((other, of_other, node))
+    last = order[np.append(node[order[1:]] != node[order[:-1]], True)] if len(order) else order
+    return node[last], other[last]
+
+
+def _screen(percent: int, hubs: bool):
+    """Pairs (node, pivot) that may link, within the blocks of one column or across those of two."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(batch.column("left"), batch.column("right"), strict=True):
-                (a, a_group, a_texts), (b, b_group, b_texts) = ([p.values.field(c) for c in ("node", "group", "text")] for p in pair)
-                a_sets, b_sets = (list(_sets(texts, words)) for texts in (a_texts, b_texts))
-                common = common_counts(a_sets, b_sets)
-                total = np.array([len(s) for s in a_sets])[:, None] + np.array([len(s) for s in b_sets])[None, :] - common
-                apart = a_group.to_numpy()[:, None] != b_group.to_numpy()[None, :]
-                i, j = np.nonzero(apart & (100 * common >= percent * total))
-                yield pa.RecordBatch.from_arrays([a.take(pa.array(i)), b.take(pa.array(j))], ["low", "high"])
+            sizes = [pc.list_value_length(c).to_numpy().astype(np.int64) for c in batch.columns]
+            work = np.cumsum(sizes[0] * sizes[-1]) // _PAIRS
+            cuts = [0, *(np.flatnonzero(np.diff(work)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                members = [_Members(c.slice(start, end - start)) for c in batch.columns]
+                a, b = members[0], members[-1]
+                i, j = _possible_pairs(a, b, percent)
+                x, y = _to_hubs(a.node[i], b.node[j]) if hubs else (a.node[i], b.node[j])
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["node", "pivot"])
 
     return run
 
@@ -192,20 +274,33 @@ def _near(measured: DataFrame, percent: int) -> DataFrame:
     return linked.select(F.col("pivot").alias("low"), F.col("node").alias("high"))
 
 
-def _links_in_small(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All links between groups in cells of bounded size; each pair is measured once, however many cells it shares."""
-    other = cells.select("cell", F.col("node").alias("pivot"), F.col("group").alias("other"), F.col("n").alias("m"))
-    fits = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    return _near(_distances(cells.join(other, "cell").filter((F.col("group") < F.col("other")) & fits).select("node", "pivot"), texts, words), percent)
+def _possible_links(cells: DataFrame, sketched: DataFrame, percent: int, small: int, hubs: bool = False) -> DataFrame:
+    """Pairs (node, pivot) across the groups of each cell that may link, found in blocks of about ``small`` documents.
 
+    With ``hubs``, every document that may link comes with one partner only, which may link with many.
+    """
+    many = F.ceil(F.col("size") / small).alias("many")
+    block = F.pmod(F.xxhash64("node"), many).alias("block")
+    held = F.collect_list(F.struct("node", "group", "n", "sketch")).alias("held")
+    blocks = written(cells.join(sketched, ["node", "n"]).groupBy("cell", many, block).agg(held), "cell-blocks")
+    large = blocks.filter("many > 1").drop("many")
+    across = large.toDF("cell", "i", "left").join(large.toDF("cell", "j", "right"), "cell").filter("i < j").select("left", "right")
+    pairs = [df.mapInArrow(_screen(percent, hubs), "node long, pivot long") for df in (blocks.select("held"), across)]
+    return written(pairs[0].union(pairs[1]).distinct(), "possible-links")
 
-def _links_in_large(cells: DataFrame, texts: DataFrame, words: int, percent: int, small: int) -> DataFrame:
-    """All links between groups in cells of any size, in blocks of about ``small`` documents."""
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / small)).alias("block")
-    held = F.collect_list(F.struct("node", "group", "text")).alias("held")
-    blocks = written(cells.join(texts, "node").groupBy("cell", block).agg(held), "cell-blocks")
-    both = blocks.toDF("cell", "i", "left").join(blocks.toDF("cell", "j", "right"), "cell").filter("i <= j")
-    return both.mapInArrow(_compare(percent, words), "low long, high long").distinct()
+
+def _links_within(cells: DataFrame, links: DataFrame, sketched: DataFrame, texts: DataFrame, words: int, percent: int, small: int) -> DataFrame:
+    """``links`` and all further links between the groups of each cell that join groups.
+
+    Measuring every document against a hub joins most of a large family of
+    copies, so that its other pairs need no measuring.
+    """
+    tried = _possible_links(cells, sketched, percent, small, hubs=True)
+    links = written(links.union(_near(_distances(tried, texts, words), percent)), "links")
+    may_link = tried.select("node").union(tried.select("pivot")).distinct()
+    apart = _open_cells(cells.drop("group", "size").join(may_link, "node", "left_semi"), links)
+    rest = _possible_links(apart, sketched, percent, small).join(tried, ["node", "pivot"], "left_anti")
+    return written(links.union(_near(_distances(rest, texts, words), percent)), "links")
 
 
 def _central(cells: DataFrame, pivots: int) -> DataFrame:
@@ -246,9 +341,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     one document, linked by any of its texts; a row without an id links with
     nothing and has no component.
 
-    Cells of up to ``small`` documents are compared directly. So are larger
-    ones that pivots can't cut, because their documents are equally far from
-    each other: in blocks, with work that grows with the square of the cell.
+    Cells of up to ``small`` documents are compared directly, by their
+    sketches. So are larger ones that pivots can't cut, because their documents
+    are equally far from each other: that work grows with the square of the cell.
     """
     docs = docs.select("doc_id", "text")
     known = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -257,7 +352,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     first = signed.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     rows = signed.select("set_a", "set_b", "doc_id", "row").join(first, ["set_a", "set_b"])
     copies = written(rows.filter("row <> first.row").select("row", "doc_id", F.col("first.doc_id").alias("node")), "equal-sets")
-    nodes = signed.join(copies.select("row"), "row", "left_anti").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "keys")
+    nodes = signed.join(copies.select("row"), "row", "left_anti").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "keys", "sketch")
 
     # Documents that agree on a part form a region. A set has many parts, so even a very common one is a small share of the rows.
     regions = nodes.select(F.explode("keys").alias("cell"), "node", "n").withColumn("size", F.count("*").over(Window.partitionBy("cell")))
@@ -266,6 +361,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     cells = written(met.join(weights, "node"), "regions")
     # Compressed texts are about a third of their shingle sets, so these are built where they are compared.
     texts = written(pack_texts(known).join(weights.select(F.col("node").alias("doc_id")), "doc_id").toDF("node", "text"), "packed-texts")
+    sketched = written(nodes.select("node", "n", "sketch").join(weights.select("node"), "node"), "sketches")
 
     # The first pivot of a region is its most central document: copies link with the text they come from.
     centres = cells.groupBy("cell").agg(F.max(F.struct("weight", "node")).alias("c")).select("cell", F.col("c.node").alias("pivot"))
@@ -274,8 +370,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     while True:
         left = _open_cells(cells, links)
         few, even = F.col("size") <= small, 2 * F.col("size") > F.col("was")
-        found = _links_in_small(left.filter(few), texts, words, percent).union(_links_in_large(left.filter(~few & even), texts, words, percent, small))
-        links = written(links.union(found), "links")
+        links = _links_within(left.filter(few | even), links, sketched, texts, words, percent, small)
         # Cutting goes on while it at least halves a cell.
         large = left.filter(~few & ~even).drop("was")
         if large.isEmpty():
